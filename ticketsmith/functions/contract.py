@@ -16,6 +16,7 @@ import re
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..schemas import TICKET_CATEGORIES, TICKET_FIELDS, TICKET_SCHEMA
 from .text import col_of
@@ -74,13 +75,13 @@ def _is_date_time(text: str) -> bool:
     return _RFC3339.fullmatch(text) is not None
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _contract_error_udf(values: pd.Series) -> pd.Series:
     return values.map(lambda v: contract_error(None if v is None or v is pd.NA else v),
                       na_action=None)
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _contract_error_dt_udf(values: pd.Series) -> pd.Series:
     return values.map(lambda v: contract_error(None if v is None or v is pd.NA else v, True),
                       na_action=None)

@@ -276,5 +276,5 @@ def embed_texts(spark: SparkSession, tables_dir: str, model_factory=None) -> Dat
         F.lit("question").alias("kind"), F.col("query_id").cast("string").alias("id"), F.col("question").alias("text"))
     texts = chunks.unionByName(qs)
     if model_factory is None:
-        return texts.select("kind", "id", M.hashed_embedding(F.col("text")).alias("embedding"))
+        return M.hashed_embedding(texts, "text").select("kind", "id", "embedding")
     return M.embed_with_model(texts, "text", model_factory).select("kind", "id", "embedding")
