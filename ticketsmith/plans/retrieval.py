@@ -278,3 +278,12 @@ def embed_texts(spark: SparkSession, tables_dir: str, model_factory=None) -> Dat
     if model_factory is None:
         return M.hashed_embedding(texts, "text").select("kind", "id", "embedding")
     return M.embed_with_model(texts, "text", model_factory).select("kind", "id", "embedding")
+
+
+def approx_vector_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate top 10 passages per question with an IVF index over passage vectors."""
+    from ..operators import ann
+
+    pv, qv = _vectors(spark, tables_dir)
+    return ann.approx_vector_search(pv, qv, CANDIDATES).select(
+        "query_id", "rank", "chunk_id", "ticket_id", "vector_score")

@@ -23,6 +23,13 @@ LANDING_SCHEMA = T.StructType(
     + list(TICKET_SCHEMA.fields)
 )
 
+# Bronze rows: landing rows plus the message timestamp (null when unknown).
+BRONZE_SCHEMA = T.StructType(
+    [T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType()),
+     T.StructField("timestamp", T.TimestampType())]
+    + list(TICKET_SCHEMA.fields)
+)
+
 GOLD_FIELDS = ("ticket_id", "customer", "category", "document_text", "created_at")
 GOLD_SCHEMA = T.StructType([T.StructField(name, T.StringType()) for name in GOLD_FIELDS])
 
