@@ -1,3 +1,4 @@
+import pytest
 from pyspark.sql import functions as F
 
 from ticketsmith.operators import documents as D
@@ -15,21 +16,23 @@ def _small_corpus(spark):
     return D.with_tokens(df)
 
 
-def _top3(spark, question):
+def _top3(spark, question, blocked=False):
     chunks = _small_corpus(spark)
     stats, totals = L.term_statistics(chunks)
     qs = spark.createDataFrame([(1, question)], "query_id long, question string")
-    rows = L.bm25_top_k(chunks, qs, stats, totals, 3).orderBy("rank").collect()
+    fn = L.bm25_top_k_blocked if blocked else L.bm25_top_k
+    rows = fn(chunks, qs, stats, totals, 3).orderBy("rank").collect()
     return [(r.chunk_id, r.bm25_score) for r in rows]
 
 
-def test_bm25_cases(spark):
-    assert _top3(spark, "refund") == [("c1", 0.444922), ("c0", 0.302447), ("c2", 0.0)]
-    assert _top3(spark, "refund refund") == [("c1", 0.889844), ("c0", 0.604894), ("c2", 0.0)]
-    assert _top3(spark, "the") == [("c2", 0.186871), ("c3", 0.186871), ("c0", 0.16325)]
-    assert _top3(spark, "login failed") == [("c2", 1.476614), ("c1", 0.302447), ("c0", 0.0)]
-    assert _top3(spark, "refund?") == [("c0", 0.0), ("c1", 0.0), ("c2", 0.0)]
-    assert _top3(spark, None) == [("c0", 0.0), ("c1", 0.0), ("c2", 0.0)]
+@pytest.mark.parametrize("blocked", [False, True])
+def test_bm25_cases(spark, blocked):
+    assert _top3(spark, "refund", blocked) == [("c1", 0.444922), ("c0", 0.302447), ("c2", 0.0)]
+    assert _top3(spark, "refund refund", blocked) == [("c1", 0.889844), ("c0", 0.604894), ("c2", 0.0)]
+    assert _top3(spark, "the", blocked) == [("c2", 0.186871), ("c3", 0.186871), ("c0", 0.16325)]
+    assert _top3(spark, "login failed", blocked) == [("c2", 1.476614), ("c1", 0.302447), ("c0", 0.0)]
+    assert _top3(spark, "refund?", blocked) == [("c0", 0.0), ("c1", 0.0), ("c2", 0.0)]
+    assert _top3(spark, None, blocked) == [("c0", 0.0), ("c1", 0.0), ("c2", 0.0)]
 
 
 def test_negative_idf_floor_pads_with_zero_chunks(spark):
@@ -39,10 +42,12 @@ def test_negative_idf_floor_pads_with_zero_chunks(spark):
     chunks = D.with_tokens(spark.createDataFrame(rows, "chunk_id string, ticket_id string, chunk_idx int, text string"))
     stats, totals = L.term_statistics(chunks)
     qs = spark.createDataFrame([(1, "x")], "query_id long, question string")
-    got = [r.chunk_id for r in L.bm25_top_k(chunks, qs, stats, totals, 2).orderBy("rank").collect()]
     toks = [brute.tokenize(t) for t in texts]
     scores = brute.bm25_scores(toks, ["x"])
-    assert got == [f"c{i}" for i in brute.top_k(scores, list(range(4)), 2)]
+    want = [f"c{i}" for i in brute.top_k(scores, list(range(4)), 2)]
+    for fn in (L.bm25_top_k, L.bm25_top_k_blocked):
+        got = [r.chunk_id for r in fn(chunks, qs, stats, totals, 2).orderBy("rank").collect()]
+        assert got == want
 
 
 def test_statistics_match_brute_force(spark, small_tables):

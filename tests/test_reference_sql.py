@@ -23,13 +23,23 @@ JOBS = {
 
 
 def _norm(v):
-    if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 6)
+    if isinstance(v, float) and math.isnan(v):
+        return None
     if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
         return v.replace(tzinfo=None)
     return v
 
 
+def _same(a, b):
+    if isinstance(a, float) or isinstance(b, float):
+        return a is not None and b is not None and math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    return a == b
+
+
+def _key(row):
+    return tuple((x is None, str(x)) for x in row if not isinstance(x, float))
+
+
 def _duck(tables_dir, sql):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
@@ -49,6 +59,8 @@ def test_job_matches_reference_sql(spark, data_dir, name, scale):
     cols, want = _duck(tables_dir, sql)
     got_df = JOBS[name](spark, tables_dir)
     got = [tuple(r[c] for c in cols) for r in got_df.collect()]
-    key = lambda row: tuple((x is None, str(x)) for x in row)
-    assert sorted((tuple(_norm(v) for v in r) for r in got), key=key) == \
-        sorted((tuple(_norm(v) for v in r) for r in want), key=key)
+    got = sorted((tuple(_norm(v) for v in r) for r in got), key=_key)
+    want = sorted((tuple(_norm(v) for v in r) for r in want), key=_key)
+    assert len(got) == len(want)
+    for g, w in zip(got, want):
+        assert all(_same(a, b) for a, b in zip(g, w)), (g, w)

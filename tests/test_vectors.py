@@ -30,3 +30,23 @@ def test_ties_and_small_corpus_and_many_partitions(spark):
     for parts in (1, 3):
         got = V.vector_search(pv.repartition(parts), qv, 10).orderBy("rank").collect()
         assert [(r.chunk_id, r.vector_score) for r in got] == [("a-c1", 1.0), ("b-c0", 1.0), ("a-c0", 0.0)]
+
+
+def test_approx_search_recall_and_exact_scores(spark, small_tables):
+    from ticketsmith.operators import ann
+
+    pv = spark.read.parquet(f"{small_tables}/passage_vectors.parquet")
+    qv = spark.read.parquet(f"{small_tables}/question_vectors.parquet")
+    exact = {}
+    for r in V.vector_search(pv, qv, 10).collect():
+        exact.setdefault(r.query_id, []).append(r.vector_score)
+    for method in ("sampled", "kmeans"):
+        approx = {}
+        for r in ann.approx_vector_search(pv, qv, 10, method=method).collect():
+            approx.setdefault(r.query_id, []).append(r.vector_score)
+        recalls = []
+        for q, scores in exact.items():
+            assert len(approx[q]) == len(scores)
+            tenth = min(scores)
+            recalls.append(min(sum(1 for s in approx[q] if s >= tenth), 10) / len(scores))
+        assert sum(recalls) / len(recalls) >= 0.9

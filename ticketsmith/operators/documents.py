@@ -23,9 +23,21 @@ def gold_document(silver: DataFrame) -> DataFrame:
     )
 
 
-def corpus_documents(silver: DataFrame) -> DataFrame:
-    """Gold documents that can be indexed: rows with a ticket id."""
-    return gold_document(silver).where(F.col("ticket_id").isNotNull())
+def corpus_documents(silver: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Gold documents that can be indexed: rows with a ticket id, hash-partitioned by it.
+
+    An explicit partition count keeps CPU-heavy chunking spread over the
+    cluster (adaptive execution would merge a small but costly input into
+    one task), and partitioning by ticket id keeps each document's passages
+    together for the per-passage aggregations downstream.
+    """
+    return spread_documents(gold_document(silver).where(F.col("ticket_id").isNotNull()), partitions)
+
+
+def spread_documents(docs: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Hash-partition documents by ticket id into a fixed number of partitions."""
+    n = partitions or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return docs.repartition(n, "ticket_id")
 
 
 def sentences(docs: DataFrame, text_col: str = "document_text", id_col: str = "ticket_id") -> DataFrame:
@@ -34,7 +46,7 @@ def sentences(docs: DataFrame, text_col: str = "document_text", id_col: str = "t
         id_col, F.posexplode(split_sentences(text_col)).alias("sentence_idx", "sentence"))
 
 
-def chunk_spans(sents: Column, max_chars: int, overlap: int) -> Column:
+def chunk_spans(sents: Column, lens: Column, max_chars: int, overlap: int) -> Column:
     """Spans [s, e) of the greedy overlapping chunks of a sentence array.
 
     Walk the sentences with a buffer.  If the buffer is non-empty and its
@@ -45,7 +57,6 @@ def chunk_spans(sents: Column, max_chars: int, overlap: int) -> Column:
     """
     if overlap < 0:
         raise ValueError("overlap must be >= 0")
-    lens = F.transform(sents, lambda s: F.length(s))
     n = F.size(sents)
     span_type = "array<struct<s:int,e:int>>"
     init = F.struct(F.lit(0).alias("start"), F.lit(0).cast("long").alias("len"),
@@ -73,9 +84,13 @@ def chunk_spans(sents: Column, max_chars: int, overlap: int) -> Column:
     return F.aggregate(indices, init, step, finish)
 
 
-def chunk_texts(sents: Column, max_chars: int, overlap: int) -> Column:
-    """Chunk texts (sentences joined by single spaces) of a sentence array."""
-    spans = chunk_spans(sents, max_chars, overlap)
+def chunk_texts(sents: Column, lens: Column, max_chars: int, overlap: int) -> Column:
+    """Chunk texts (sentences joined by single spaces) of a sentence array.
+
+    ``sents`` and ``lens`` (sentence lengths) should be column references, so
+    the fold reads them instead of recomputing them at every step.
+    """
+    spans = chunk_spans(sents, lens, max_chars, overlap)
     return F.transform(spans, lambda sp: F.array_join(F.slice(sents, sp["s"] + 1, sp["e"] - sp["s"]), " "))
 
 
@@ -83,8 +98,10 @@ def chunk_text(docs: DataFrame, max_chars: int = 300, overlap: int = 1,
                text_col: str = "document_text", id_col: str = "ticket_id") -> DataFrame:
     """One row per chunk: (id, chunk_idx, text)."""
     with_sents = docs.select(id_col, split_sentences(text_col).alias("_sents"))
-    return with_sents.select(
-        id_col, F.posexplode(chunk_texts(F.col("_sents"), max_chars, overlap)).alias("chunk_idx", "text"))
+    with_lens = with_sents.select(id_col, "_sents", F.transform("_sents", lambda x: F.length(x)).alias("_lens"))
+    return with_lens.select(
+        id_col, F.posexplode(chunk_texts(F.col("_sents"), F.col("_lens"), max_chars, overlap))
+        .alias("chunk_idx", "text"))
 
 
 def chunk_documents(docs: DataFrame, max_chars: int = 300, overlap: int = 1) -> DataFrame:

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -46,7 +47,8 @@ def term_statistics(chunks: DataFrame) -> tuple[DataFrame, CorpusTotals]:
     n = int(totals["n"])
     mean_len = float(totals["mean_len"] or 0.0)
     df = (chunks.select(F.explode(F.array_distinct("tokens")).alias("term"))
-                .groupBy("term").agg(F.count(F.lit(1)).alias("df")))
+                .groupBy("term").agg(F.count(F.lit(1)).alias("df"))
+                .persist(StorageLevel.MEMORY_AND_DISK))
     raw = F.log(F.lit(n) - F.col("df") + F.lit(0.5)) - F.log(F.col("df") + F.lit(0.5))
     with_raw = df.withColumn("raw_idf", raw)
     mean_raw = with_raw.agg(F.avg("raw_idf")).first()[0]
@@ -141,3 +143,122 @@ def bm25_top_k(chunks: DataFrame, questions: DataFrame, stats: DataFrame, totals
     best = (candidates.groupBy("query_id", "chunk_id", "ticket_id", "chunk_idx")
                       .agg(F.max("bm25_score").alias("bm25_score")))
     return rank_within(best, "query_id", order, k)
+
+
+# Score-matrix cells (questions x question terms, or questions x passages) per numpy step.
+_BLOCK_CELLS = 8_000_000
+BM25_HIT_SCHEMA = "query_id bigint, chunk_id string, ticket_id string, chunk_idx int, bm25_score double"
+
+
+def _bm25_partition(qids, vocab: dict, idf, qmat, mean_len: float, k: int):
+    """mapInArrow function: running top-k of every passage of a partition for one question block.
+
+    Every passage is scored (0 when it shares no term), so padding with
+    zero-score passages in corpus order falls out of the top-k itself.
+    Passages arrive sorted by corpus order, and tied scores keep that order.
+    """
+    import numpy as np
+    import pyarrow as pa
+
+    from .vectors import _merge_top_k
+
+    n_terms = len(vocab)
+
+    def run(batches):
+        nq = len(qids)
+        best_s = np.full((nq, k), -np.inf)
+        best_p = np.full((nq, k), -1, dtype=np.int64)
+        ids, tickets, idxs = [], [], []
+        pos = 0
+        step = max(1, _BLOCK_CELLS // max(nq, n_terms, 1))
+        for batch in batches:
+            n = batch.num_rows
+            if n == 0:
+                continue
+            toks = batch.column("tokens").to_pylist()
+            lens = batch.column("n_tokens").to_numpy(zero_copy_only=False).astype(np.float64)
+            ids.extend(batch.column("chunk_id").to_pylist())
+            tickets.extend(batch.column("ticket_id").to_pylist())
+            idxs.extend(batch.column("chunk_idx").to_pylist())
+            for lo in range(0, n, step):
+                hi = min(n, lo + step)
+                weights = np.zeros((n_terms, hi - lo))
+                for r in range(lo, hi):
+                    counts = {}
+                    for t in toks[r] or ():
+                        j = vocab.get(t)
+                        if j is not None:
+                            counts[j] = counts.get(j, 0) + 1
+                    if counts:
+                        js = np.fromiter(counts.keys(), dtype=np.int64, count=len(counts))
+                        tf = np.fromiter(counts.values(), dtype=np.float64, count=len(counts))
+                        norm = K1 * (1 - B + B * lens[r] / mean_len)
+                        weights[js, r - lo] = idf[js] * tf * (K1 + 1) / (tf + norm)
+                scores = np.round(qmat @ weights, 6) if n_terms else np.zeros((nq, hi - lo))
+                best_s, best_p = _merge_top_k(best_s, best_p, scores, pos + lo, k)
+            pos += n
+        if pos == 0:
+            return
+        qi, slot = np.nonzero(best_p >= 0)
+        p = best_p[qi, slot]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.asarray(qids)[qi], pa.int64()), pa.array([ids[i] for i in p], pa.string()),
+             pa.array([tickets[i] for i in p], pa.string()), pa.array([idxs[i] for i in p], pa.int32()),
+             pa.array(best_s[qi, slot] + 0.0, pa.float64())],
+            names=["query_id", "chunk_id", "ticket_id", "chunk_idx", "bm25_score"])
+
+    return run
+
+
+def _question_term_blocks(questions: DataFrame, qterms: DataFrame):
+    """Question-term weights block by block, each block bounded in questions x terms cells."""
+    import numpy as np
+
+    n_q = questions.select("query_id").distinct().count()
+    n_terms = max(qterms.select("term").distinct().count(), 1)
+    blocks = max(1, -(-n_q * n_terms // _BLOCK_CELLS))
+    key = lambda df: df.withColumn("_block", F.pmod(F.xxhash64("query_id"), F.lit(blocks)))
+    qk, tk = key(questions.select("query_id").distinct()), key(qterms)
+    for b in range(blocks):
+        ids = np.array(sorted(r["query_id"] for r in qk.where(F.col("_block") == b).collect()), dtype=np.int64)
+        if len(ids) == 0:
+            continue
+        rows = tk.where(F.col("_block") == b).select("query_id", "term", "qtf", "idf").collect()
+        terms = sorted({r["term"] for r in rows})
+        vocab = {t: j for j, t in enumerate(terms)}
+        idf = np.zeros(len(terms))
+        qmat = np.zeros((len(ids), len(terms)))
+        row_of = {q: i for i, q in enumerate(ids.tolist())}
+        for r in rows:
+            j = vocab[r["term"]]
+            idf[j] = r["idf"]
+            qmat[row_of[r["query_id"]], j] = r["qtf"]
+        yield ids, vocab, idf, qmat
+
+
+def bm25_top_k_blocked(chunks: DataFrame, questions: DataFrame, stats: DataFrame, totals: CorpusTotals,
+                       k: int = 10) -> DataFrame:
+    """Top-k passages per question by BM25 (ties by corpus order), scoring every passage.
+
+    Each task scores its passages against a bounded block of questions with
+    a dense matrix product and keeps a running top-k per question; only those
+    candidates are shuffled for the final per-question ranking.  Output:
+    query_id, rank, chunk_id, ticket_id, chunk_idx, bm25_score.
+    """
+    from ..shipping import ship_package
+
+    spark = chunks.sparkSession
+    ship_package(spark)
+    mean_len = totals.mean_len if totals.mean_len > 0 else 1.0
+    qterms = question_terms(questions, stats).cache()
+    ordered = (chunks.select("chunk_id", "ticket_id", "chunk_idx", "tokens", "n_tokens")
+                     .sortWithinPartitions("ticket_id", "chunk_idx", "chunk_id"))
+    parts = [ordered.mapInArrow(_bm25_partition(ids, vocab, idf, qmat, mean_len, k), BM25_HIT_SCHEMA)
+             for ids, vocab, idf, qmat in _question_term_blocks(questions, qterms)]
+    if not parts:
+        return rank_within(spark.createDataFrame([], BM25_HIT_SCHEMA), "query_id", [F.col("bm25_score")], k)
+    cands = parts[0]
+    for p in parts[1:]:
+        cands = cands.unionByName(p)
+    order = [F.col("bm25_score").desc(), *corpus_order()]
+    return rank_within(cands, "query_id", order, k)

@@ -36,7 +36,7 @@ def corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
     Partitioning once by ticket id keeps every chunk of a document, and all
     per-passage aggregations downstream, inside one task.
     """
-    return D.corpus_documents(_silver(spark, tables_dir)).repartition("ticket_id")
+    return D.corpus_documents(_silver(spark, tables_dir))
 
 
 def passages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -109,7 +109,7 @@ def rank_per_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _bm25_top(spark, tables_dir, k, chunks=None):
     chunks = chunks if chunks is not None else passages(spark, tables_dir)
     stats, totals = L.term_statistics(chunks)
-    return L.bm25_top_k(chunks, questions(spark, tables_dir), stats, totals, k)
+    return L.bm25_top_k_blocked(chunks, questions(spark, tables_dir), stats, totals, k)
 
 
 def bm25_search(spark: SparkSession, tables_dir: str) -> DataFrame:

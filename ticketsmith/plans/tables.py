@@ -184,7 +184,7 @@ def stage_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     work, bronze, silver, gold = _refresh_setup(spark, tables_dir, "stage-counts")
     counts = refresh(spark, valid_batch(spark, tables_dir), "1", bronze, silver, gold,
                      f"{work}/gold-export", f"{work}/quality-report", gate=False)
-    docs = gold.read().where(F.col("ticket_id").isNotNull())
+    docs = D.spread_documents(gold.read().where(F.col("ticket_id").isNotNull()))
     counts["vector_index_build"] = D.chunk_documents(docs).count()
     rows = [(stage, int(counts[stage])) for stage in
             ("bronze_ingest", "silver_merge", "gold_merge", "vector_index_build")]

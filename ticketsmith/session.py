@@ -25,11 +25,18 @@ DEFAULT_CONF = {
 
 
 def build_session(master: str = "local[*]", app_name: str = "ticketsmith",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
-    """Build (or reuse) a session with the settings the jobs assume: UTC, AQE on."""
+                  shuffle_partitions: int = 8, extra: dict | None = None,
+                  driver_memory: str = "16g") -> SparkSession:
+    """Build (or reuse) a session with the settings the jobs assume: UTC, AQE on.
+
+    ``driver_memory`` only matters for a local session, whose executors live
+    in the driver JVM.
+    """
     builder = SparkSession.builder.master(master).appName(app_name)
     conf = dict(DEFAULT_CONF)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if master.startswith("local"):
+        conf["spark.driver.memory"] = driver_memory
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
