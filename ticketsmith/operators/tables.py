@@ -8,14 +8,13 @@ format with MERGE support the same upsert can run as ``mergeInto``.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.text import space_trim
 from ..schemas import GOLD_FIELDS, TICKET_FIELDS
+from ..sources import storage
 from .documents import gold_document
 
 # Largest source batch joined as a broadcast side during a merge.
@@ -95,12 +94,8 @@ def gold_upsert(gold: DataFrame, silver: DataFrame, source_rows: int | None = No
     return merge_by_key(gold, docs, "ticket_id", GOLD_FIELDS, source_rows)
 
 
-def _local(path: str) -> str:
-    return path.replace("file:", "", 1)
-
-
-def _committed(path: str) -> bool:
-    return os.path.exists(os.path.join(_local(path), "_SUCCESS"))
+def _committed(spark: SparkSession, path: str) -> bool:
+    return storage.exists(spark, f"{path}/_SUCCESS")
 
 
 class VersionedTable:
@@ -112,12 +107,9 @@ class VersionedTable:
         self.schema = schema
 
     def versions(self) -> list[int]:
-        base = _local(self.path)
-        if not os.path.isdir(base):
-            return []
         out = []
-        for name in os.listdir(base):
-            if name.startswith("v=") and name[2:].isdigit() and _committed(f"{self.path}/{name}"):
+        for name in storage.list_names(self.spark, self.path):
+            if name.startswith("v=") and name[2:].isdigit() and _committed(self.spark, f"{self.path}/{name}"):
                 out.append(int(name[2:]))
         return sorted(out)
 
@@ -168,11 +160,8 @@ class AppendOnceTable:
         self.schema = schema
 
     def batch_ids(self) -> list[str]:
-        base = _local(self.path)
-        if not os.path.isdir(base):
-            return []
-        return sorted(n.split("=", 1)[1] for n in os.listdir(base)
-                      if n.startswith("batch_id=") and _committed(f"{self.path}/{n}"))
+        return sorted(n.split("=", 1)[1] for n in storage.list_names(self.spark, self.path)
+                      if n.startswith("batch_id=") and _committed(self.spark, f"{self.path}/{n}"))
 
     def append(self, batch: DataFrame, batch_id: str) -> bool:
         """Append a batch once; returns False when the id was already appended."""
