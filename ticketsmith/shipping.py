@@ -9,6 +9,7 @@ and added with ``addPyFile``.
 from __future__ import annotations
 
 import hashlib
+import io
 import os
 import zipfile
 
@@ -33,27 +34,34 @@ def _fingerprint(pkg: str) -> str:
     return h.hexdigest()[:16]
 
 
+def _zip_bytes(pkg: str) -> bytes:
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
+        base = os.path.dirname(pkg)
+        for dirpath, _, files in sorted(os.walk(pkg)):
+            for name in sorted(files):
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(dirpath, name)
+                    zf.write(full, os.path.relpath(full, base))
+    return buf.getvalue()
+
+
 def ship_package(spark: SparkSession) -> None:
-    """Add this package to the Python path of every executor (once per context)."""
+    """Add this package to the Python path of every executor (once per context).
+
+    The zip is written through the Hadoop file system into the shared folder,
+    so it works on local, HDFS or object-store roots alike.
+    """
     sc = spark.sparkContext
     key = id(sc._jsc)
     if key in _SHIPPED:
         return
     from .session import shared_root
+    from .sources import storage
 
     pkg = _package_dir()
-    root = shared_root(spark).replace("file:", "", 1)
-    target = os.path.join(root, f"ticketsmith-pkg-{_fingerprint(pkg)}.zip")
-    if not os.path.exists(target):
-        os.makedirs(root, exist_ok=True)
-        tmp = f"{target}.{os.getpid()}.part"
-        with zipfile.ZipFile(tmp, "w", zipfile.ZIP_DEFLATED) as zf:
-            base = os.path.dirname(pkg)
-            for dirpath, _, files in os.walk(pkg):
-                for name in files:
-                    if name.endswith((".py", ".sql")):
-                        full = os.path.join(dirpath, name)
-                        zf.write(full, os.path.relpath(full, base))
-        os.replace(tmp, target)
+    target = f"{shared_root(spark)}/ticketsmith-pkg-{_fingerprint(pkg)}.zip"
+    if not storage.exists(spark, target):
+        storage.write_small_bytes(spark, target, _zip_bytes(pkg))
     sc.addPyFile(target)
     _SHIPPED.add(key)

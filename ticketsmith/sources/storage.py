@@ -28,14 +28,16 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p)]
 
 
-def write_small_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file, replacing it as a whole (write then rename)."""
+def write_small_bytes(spark: SparkSession, path: str, data: bytes) -> None:
+    """Write a small file, replacing it as a whole (write a temporary name, then rename)."""
+    import uuid
+
     fs, p = _fs(spark, path)
     jvm = spark.sparkContext._jvm
-    tmp = jvm.org.apache.hadoop.fs.Path(path + ".tmp")
+    tmp = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex[:8]}.tmp")
     out = fs.create(tmp, True)
     try:
-        out.write(bytearray(text.encode("utf-8")))
+        out.write(bytearray(data))
     finally:
         out.close()
     if fs.exists(p):
@@ -43,5 +45,9 @@ def write_small_text(spark: SparkSession, path: str, text: str) -> None:
     fs.rename(tmp, p)
 
 
+def write_small_text(spark: SparkSession, path: str, text: str) -> None:
+    write_small_bytes(spark, path, text.encode("utf-8"))
+
+
 def read_small_text(spark: SparkSession, path: str) -> str:
     return "\n".join(r.value for r in spark.read.text(path).collect())
