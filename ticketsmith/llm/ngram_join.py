@@ -173,16 +173,16 @@ def _open_pairs(postings: DataFrame, state: DataFrame) -> DataFrame:
 
 def join_similar(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", words: int = WORDS,
                  keep: list[str] | None = None) -> DataFrame:
-    """Add ``n_shingles`` and ``component_id`` to every document.
+    """Add ``n_shingles``, ``component_id`` and ``component`` to every document.
 
     Two documents are linked if their sets of distinct word n-grams have a
     Jaccard similarity of at least 0.8.  The component is the smallest id
-    reachable by links; documents without words are linked with nothing, and a
-    null id never names a component with other ids.  A text of fewer words than
-    an n-gram is one n-gram.  Repeated rows stay.  Input columns with one of
-    the new names are replaced.
+    reachable by links (null only if all ids are), and ``component`` a number that
+    no other component has, even if ids repeat.  Documents without words are
+    linked with nothing.  A text of fewer words than an n-gram is one n-gram.
+    Input columns with one of the new names are replaced.
     """
-    kept = [c for c in (docs.columns if keep is None else keep) if c not in ("n_shingles", "component_id")]
+    kept = [c for c in (docs.columns if keep is None else keep) if c not in ("n_shingles", "component_id", "component")]
     source = docs.select(F.struct(*kept).alias("kept"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     rows = write_stage(_rows_of(source, "text", words).withColumn("row", F.monotonically_increasing_id()), "incidence")
     # Equal sets are one row of the matrix from here on.
@@ -202,9 +202,17 @@ def join_similar(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "te
     named = (sets.join(state, sets["row"] == state["node"], "left")
              .select("digest", "least_id", F.coalesce("component", "row").alias("component")))
     smallest = named.groupBy("component").agg(F.min("least_id").alias("component_id"))
-    found = named.join(smallest, "component").select("digest", "component_id")
-    return (rows.select("kept", "id", "digest", "n_shingles").join(found, "digest", "left")
-            .select("kept.*", "n_shingles", F.coalesce("component_id", "id").alias("component_id")))
+    found = named.join(smallest, "component")
+    alone = F.col("n_shingles") == 0
+    return (rows.select("kept", "id", "row", "digest", "n_shingles").join(found, "digest", "left")
+            .select("kept.*", "n_shingles", F.when(alone, F.col("id")).otherwise(F.col("component_id")).alias("component_id"),
+                    F.coalesce("component", "row").alias("component")))
+
+
+def one_of_each(docs: DataFrame) -> DataFrame:
+    """The document with the smallest id of each component, with the columns of the input."""
+    first = F.col("doc_id").eqNullSafe(F.col("component_id"))
+    return join_similar(docs).where(first).dropDuplicates(["component"]).select(*docs.columns)
 
 
 def similar_documents(spark, tables_dir: str) -> DataFrame:
