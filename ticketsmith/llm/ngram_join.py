@@ -10,8 +10,10 @@ within blocks of rows that can reach the wanted similarity:
   empty, are blocked by as many of their smallest columns as can differ, plus
   one.
 - In each block every row is multiplied with one leading row, not with all
-  others.  Links make components, and a second product is taken only between
-  rows of different components that agree on enough ranges to be linked.
+  others, and links make components.  Only rows that agree on enough ranges
+  with other components can link these: they are multiplied with each other,
+  in tiles of bounded size, and each tile returns no more links than it needs
+  to connect its components.
 
 Large sets use the first ``RANGES`` ranges.  At the lowest similarity linked
 rows agree on each with a chance of over a third, so that all of them differ
@@ -33,8 +35,12 @@ from .components import connected_components
 
 WORDS = 5
 RANGES = 40
-AGREEING = 4
+AGREEING = 3
 """Ranges that linked large sets agree on, at least; fourteen are usual at the lowest similarity."""
+TILE = 200_000
+"""N-grams of all rows on one side of a tile."""
+COMMON = 32
+"""Columns with more rows than this in a tile are multiplied as dense ones."""
 SMALL = 40
 """Sets up to this size are blocked by single columns."""
 _GROWTH = 1.5
@@ -152,23 +158,83 @@ def linked_pairs(pairs: DataFrame, texts: DataFrame, words: int = WORDS) -> Data
     return beside.mapInArrow(multiply, "a long, b long")
 
 
-def _open_pairs(postings: DataFrame, state: DataFrame) -> DataFrame:
-    """Pairs of rows in one block but different components that can still be linked.
-
-    Linked rows share several blocks, so a row matters only if as many of its
-    blocks hold another component; most rows drop out by that count.
-    """
-    named = (postings.join(state, postings["row"] == state["node"], "left")
-             .select("block", "row", "least", F.coalesce("component", "row").alias("component")))
+def _overlaps(rows: list[np.ndarray]) -> np.ndarray:
+    """The product of the rows with each other: how many columns each two share."""
+    sizes = np.array([len(r) for r in rows])
+    _, column, held = np.unique(np.concatenate(rows), return_inverse=True, return_counts=True)
+    row = np.repeat(np.arange(len(rows)), sizes)
+    total = np.zeros((len(rows), len(rows)), np.float32)
+    order = np.argsort(column, kind="stable")
+    column, row = column[order], row[order]
+    common = held[column] > COMMON
+    which = np.unique(column[common])
+    for start in range(0, len(which), 1024):
+        part = which[start:start + 1024]
+        dense = np.zeros((len(rows), len(part)), np.float32)
+        own = common & (column >= part[0]) & (column <= part[-1])
+        dense[row[own], np.searchsorted(part, column[own])] = 1
+        total += dense @ dense.T
+    # Entries of a rarer column stand side by side, at most COMMON of them.
+    column, row = column[~common], row[~common]
+    for apart in range(1, COMMON):
+        same = np.flatnonzero(column[apart:] == column[:-apart])
+        if not len(same):
+            break
+        np.add.at(total, (row[same], row[same + apart]), 1)
+    return np.maximum(total, total.T)
+
+
+def connecting_links(rows: list[np.ndarray], names: np.ndarray, components: np.ndarray) -> list[tuple[int, int]]:
+    """Links between rows of different components, as few as connect what is linked."""
+    sizes = np.array([len(r) for r in rows])
+    linked = np.triu(9 * _overlaps(rows) >= 4 * (sizes[:, None] + sizes), 1)
+    a, b = np.nonzero(linked & (components[:, None] != components))
+    leader: dict[int, int] = {}
+
+    def top(x: int) -> int:
+        while (up := leader.get(x, x)) != x:
+            leader[x] = leader.get(up, up)
+            x = up
+        return x
+    links = []
+    for i, j in zip(a.tolist(), b.tolist()):
+        one, other = top(int(components[i])), top(int(components[j]))
+        if one != other:
+            leader[one] = other
+            links.append((int(names[i]), int(names[j])))
+    return links
+
+
+def _links_between(shared: DataFrame, state: DataFrame, texts: DataFrame, words: int) -> DataFrame:
+    """Links between components among rows that have a leading row and enough blocks in common."""
+    named = (shared.join(state, shared["row"] == state["node"], "left")
+             .select("block", "row", "n", F.col("b").alias("family"), F.coalesce("component", "row").alias("component")))
+    least = F.when(F.col("n") > 5 * SMALL // 4, AGREEING).otherwise(1)
     for _ in range(2):
         mixed = (named.groupBy("block").agg(F.min("component").alias("low"), F.max("component").alias("high"))
                  .where("low != high").select("block"))
         inside = named.join(mixed, "block")
-        enough = inside.groupBy("row").agg(F.count("*").alias("n"), F.max("least").alias("least_n")).where("n >= least_n")
+        enough = inside.groupBy("row").agg(F.count("*").alias("blocks"), F.max("n").alias("n")).where(F.col("blocks") >= least)
         named = write_stage(inside.join(enough.select("row"), "row", "left_semi"), "open-blocks")
-    other = named.select("block", F.col("row").alias("b"), F.col("component").alias("component_b"))
-    return (named.withColumnRenamed("row", "a").join(other, "block")
-            .where("component < component_b").select("a", "b").distinct())
+    members = named.select("family", "row", "n", "component").distinct()
+    tiles = (members.groupBy("family").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                           F.ceil(F.sum("n") / TILE).cast("int").alias("tiles"))
+             .where("low != high").select("family", "tiles"))
+    own = F.pmod(F.xxhash64("row"), F.col("tiles")).cast("int")
+    placed = (members.join(tiles, "family").withColumn("own", own)
+              .select("family", "row", "component", "own", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("other"))
+              .select("family", "row", "component", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")))
+
+    def multiply(table):
+        import pyarrow as pa
+
+        incidence = Incidence(words)
+        rows = [incidence(t.as_py()) for t in table.column("text")]
+        links = connecting_links(rows, table.column("row").to_numpy(), table.column("component").to_numpy())
+        return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+
+    return (placed.join(texts.select("row", "text"), "row").groupBy("family", "i", "j")
+            .applyInArrow(multiply, "a long, b long"))
 
 
 def join_similar(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", words: int = WORDS,
@@ -189,15 +255,14 @@ def join_similar(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "te
     sets = write_stage(rows.where("n_shingles > 0").groupBy("digest")
                        .agg(F.min("row").alias("row"), F.min("id").alias("least_id")), "distinct-sets")
     postings = (rows.select("row", "n_shingles", "blocks").join(sets.select("row"), "row", "left_semi")
-                .select(F.explode("blocks").alias("block"), "row",
-                        F.when(F.col("n_shingles") > 5 * SMALL, AGREEING).otherwise(1).alias("least")))
+                .select(F.explode("blocks").alias("block"), "row", F.col("n_shingles").alias("n")))
     leaders = (postings.groupBy("block").agg(F.min("row").alias("b"), F.max("row").alias("last"))
                .where("b != last").select("block", "b"))
     shared = write_stage(postings.join(leaders, "block"), "blocks")
     texts = rows.select("row", F.col("n_shingles").alias("n"), "text")
     first = write_stage(linked_pairs(shared.where("row != b").select(F.col("row").alias("a"), "b").distinct(),
                                      texts, words), "links")
-    more = linked_pairs(_open_pairs(shared.drop("b"), connected_components(first)), texts, words)
+    more = write_stage(_links_between(shared, connected_components(first), texts, words), "links")
     state = connected_components(first.union(more))
     named = (sets.join(state, sets["row"] == state["node"], "left")
              .select("digest", "least_id", F.coalesce("component", "row").alias("component")))
