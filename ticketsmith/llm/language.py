@@ -92,8 +92,6 @@ class LanguageModel:
 
     def _learn(self, words: list[str]) -> None:
         """Remember what each word adds to the scores, and its number of n-grams."""
-        if len(self.known) > _REMEMBERED:
-            self.known, self.sums = {}, self.sums[:0]
         grams, sizes = gram_buckets(words, SIZES, BITS)
         added = np.add.reduceat(self.weights[grams], np.cumsum(sizes) - sizes)
         at = len(self.known)
@@ -104,9 +102,9 @@ class LanguageModel:
 
     def scores(self, text: str | None) -> np.ndarray:
         words = language_words(text)
+        if len(self.known) > _REMEMBERED:
+            self.known.clear()
         if missing := {w for w in words if w not in self.known}:
-            if len(self.known) > _REMEMBERED:
-                missing = set(words)
             self._learn(sorted(missing))
         known = self.known
         total = self.sums[[known[w] for w in words]].sum(0)

@@ -68,8 +68,6 @@ class ToxicityModel:
         return {"grams": self.grams, "bias": self.bias, "known": {}}
 
     def _learn(self, words: Iterable[str]) -> None:
-        if len(self.known) > _REMEMBERED:
-            self.known.clear()
         words = list(words)
         grams, sizes = word_grams(words)
         means = np.add.reduceat(self.grams[grams], np.cumsum(sizes) - sizes) / sizes
@@ -78,6 +76,8 @@ class ToxicityModel:
     def score(self, text: str | None) -> float:
         """Probability of the worst passage; a text without words has that of the bias."""
         words = text_words(text)
+        if len(self.known) > _REMEMBERED:
+            self.known.clear()
         if missing := {w for w in words if w not in self.known}:
             self._learn(missing)
         known = self.known
