@@ -1,11 +1,10 @@
+import pytest
 from pyspark.sql import functions as F
 
 from ticketsmith.functions.text import split_sentences, tokenize
 from ticketsmith.operators import documents as D
 from ticketsmith.plans import retrieval as R
 
-from . import brute
-
 
 def _chunks(spark, text, max_chars, overlap):
     df = spark.createDataFrame([("T-1", text)], "ticket_id string, document_text string")
@@ -25,37 +24,40 @@ def test_chunk_cases(spark):
 
 
 def test_sentences_and_tokens_unicode(spark):
-    text = "Un.　Deux! Trois?\x1cQuatre\nCinq. Six"
+    text = "Un.　Deux! Trois?\x1cQuatre\nCinq. Six"
     df = spark.createDataFrame([(text,)], "t string")
     got = df.select(split_sentences("t").alias("s"), tokenize("t").alias("k")).first()
-    assert got.s == brute.split_sentences(text)
-    assert got.k == brute.tokenize(text)
+    assert got.s == ["Un.", "Deux!", "Trois?", "Quatre\nCinq.", "Six"]
+    assert got.k == ["un.", "deux!", "trois?", "quatre", "cinq.", "six"]
     assert df.select(tokenize(F.lit(None).cast("string")).alias("k")).first().k == []
 
 
-def test_chunk_documents_match_brute_force(spark, small_tables):
-    silver = spark.read.parquet(f"{small_tables}/ticket_silver.parquet").toPandas()
-    expected = set()
-    for row in silver.itertuples():
-        if row.ticket_id is None:
-            continue
-        subject = row.subject if isinstance(row.subject, str) else None
-        body = row.body if isinstance(row.body, str) else None
-        doc = ". ".join(x for x in (subject, body) if x is not None)
-        for i, c in enumerate(brute.chunk_text(doc, 300, 1)):
-            expected.add((f"{row.ticket_id}-c{i}", row.ticket_id, i, c))
-    got = {tuple(r) for r in R.chunk_documents(spark, small_tables).collect()}
-    assert got == expected
-
-
-def test_chunk_text_second_setting(spark, small_tables):
-    rows = R.chunk_text(spark, small_tables).where("max_chars = 120").collect()
-    silver = spark.read.parquet(f"{small_tables}/ticket_silver.parquet").toPandas()
-    expected = set()
-    for row in silver.itertuples():
-        if row.ticket_id is None:
-            continue
-        doc = ". ".join(x for x in (row.subject, row.body) if isinstance(x, str))
-        for i, c in enumerate(brute.chunk_text(doc, 120, 0)):
-            expected.add((row.ticket_id, i, c))
-    assert {(r.ticket_id, r.chunk_idx, r.text) for r in rows} == expected
+def _check_rules(sentences, texts, max_chars, overlap):
+    """Texts cover the sentences in order, share ``overlap`` of them, and end only where the limit forces it."""
+    at = end = 0
+    for number, text in enumerate(texts):
+        at = max(end - overlap, 0) if number else 0
+        here = at
+        while text:
+            assert text.startswith(sentences[here])
+            text = text[len(sentences[here]):].removeprefix(" ")
+            here += 1
+        assert here > end
+        held = sum(map(len, sentences[at:here]))
+        assert here == len(sentences) or held + len(sentences[here]) > max_chars
+        assert held <= max_chars or here == max(end, at) + 1
+        end = here
+    assert end == len(sentences)
+
+
+@pytest.mark.parametrize("max_chars, overlap", [(300, 1), (120, 0)])
+def test_chunks_of_given_documents_keep_the_rules(spark, small_tables, max_chars, overlap):
+    gold = R.gold_document(spark, small_tables).where("ticket_id is not null").dropDuplicates(["ticket_id"])
+    sentences = {r.ticket_id: r.s for r in gold.select("ticket_id", split_sentences("document_text").alias("s")).collect()}
+    chunks = {}
+    for r in D.chunk_text(gold, max_chars, overlap).orderBy("ticket_id", "chunk_idx").collect():
+        assert r.chunk_idx == len(chunks.setdefault(r.ticket_id, []))
+        chunks[r.ticket_id].append(r.text)
+    assert len(chunks) > 50
+    for ticket_id, own in sentences.items():
+        _check_rules(own, chunks.get(ticket_id, []), max_chars, overlap)

@@ -23,20 +23,29 @@ def parse_export_timestamp(c) -> Column:
     Impossible dates such as 2026-02-30 are null.
     """
     s = ustrip(col_of(c))
+    # Every text gets a zone, so that the session's own never counts; with a zone, seconds are needed too.
+    full = F.regexp_replace(s, r"^(.{10}[T ]\d{2}:\d{2})(?!:)", "$1:00")
+    iso = (F.when(F.length(s) == 10, F.concat(s, F.lit("T00:00:00Z")))
+           .when(s.rlike(r"[T ].*(Z|[+-]\d{2}:\d{2})$"), full).otherwise(F.concat(full, F.lit("Z"))))
+    utc = F.concat(s, F.lit(" +0000"))
     return (
-        F.when(s.rlike(_ISO), F.try_to_timestamp(s))
-        .when(s.rlike(_US_DATE), F.try_to_timestamp(s, F.lit("MM/dd/yyyy")))
-        .when(s.rlike(_DAY_MON), F.try_to_timestamp(s, F.lit("dd MMM yyyy HH:mm")))
+        F.when(s.rlike(_ISO), F.try_to_timestamp(iso))
+        .when(s.rlike(_US_DATE), F.try_to_timestamp(utc, F.lit("MM/dd/yyyy xx")))
+        .when(s.rlike(_DAY_MON), F.try_to_timestamp(utc, F.lit("dd MMM yyyy HH:mm xx")))
     )
 
 
 def iso_utc_text(ts) -> Column:
-    """yyyy-MM-ddTHH:mm:ss[.ffffff]+00:00 of a timestamp in a UTC session."""
-    ts = col_of(ts)
-    base = F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss")
-    micros = F.date_format(ts, "SSSSSS")
-    frac = F.when(micros == F.lit("000000"), F.lit("")).otherwise(F.concat(F.lit("."), micros))
-    return F.concat(base, frac, F.lit("+00:00"))
+    """yyyy-MM-ddTHH:mm:ss[.ffffff]+00:00 of a timestamp, whatever the session's time zone."""
+    instant = F.unix_micros(col_of(ts))
+    second = F.floor(instant / 1_000_000)
+    micros = F.pmod(instant, F.lit(1_000_000))
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(second / 86_400).cast("int"))
+    of_day = F.pmod(second, F.lit(86_400)).cast("int")
+    clock = F.format_string("T%02d:%02d:%02d", F.floor(of_day / 3600).cast("int"),
+                            F.floor(of_day % 3600 / 60).cast("int"), of_day % 60)
+    frac = F.when(micros == 0, F.lit("")).otherwise(F.format_string(".%06d", micros))
+    return F.when(instant.isNotNull(), F.concat(day.cast("string"), clock, frac, F.lit("+00:00")))
 
 
 def normalize_timestamp(c, default: str = DEFAULT_CREATED_AT) -> Column:

@@ -45,16 +45,19 @@ def rank_fusion(candidates: DataFrame, k: int = RRF_K, score_names: tuple = ("ve
     return ranked.select("query_id", "fused_rank", "chunk_id", "ticket_id", "rrf_score", *score_names)
 
 
-def attach_passages(hits: DataFrame, chunks: DataFrame, max_broadcast_rows: int = 5_000_000) -> DataFrame:
+def attach_passages(hits: DataFrame, chunks: DataFrame) -> DataFrame:
     """Add passage text (and ticket id where the hit lacks it) after the cut.
 
-    The hit table is bounded by questions x k; it is the broadcast side when
-    its checked size allows, so the passage table is streamed, not shuffled.
+    Rows of ``hits`` stay as they are, also where several passages share an id:
+    the text is then the smallest of theirs.  Passages are first reduced to
+    those that were hit, so only these are shuffled if Spark finds the list of
+    ids small enough to send to every task.
     """
-    text = chunks.select("chunk_id", F.col("ticket_id").alias("_chunk_ticket"), "text")
-    small = F.broadcast(hits) if hits.count() <= max_broadcast_rows else hits
-    joined = text.join(small, "chunk_id", "right")
-    return joined.withColumn("ticket_id", F.coalesce(F.col("ticket_id"), F.col("_chunk_ticket"))).drop("_chunk_ticket")
+    wanted = hits.select("chunk_id").distinct()
+    found = F.min(F.struct("text", "ticket_id"))
+    texts = (chunks.join(wanted, "chunk_id", "left_semi").groupBy("chunk_id").agg(found.alias("_found")))
+    joined = hits.join(texts, "chunk_id", "left").withColumn("text", F.col("_found.text"))
+    return joined.withColumn("ticket_id", F.coalesce("ticket_id", "_found.ticket_id")).drop("_found")
 
 
 def stand_in_relevance(question_col: str = "question", text_col: str = "text"):

@@ -80,16 +80,19 @@ def bm25_hits(chunks: DataFrame, qterms: DataFrame, totals: CorpusTotals,
     """
     mean_len = totals.mean_len if totals.mean_len > 0 else 1.0
     qterms = _small(qterms.cache(), MAX_BROADCAST_TERMS)
-    keys = ["chunk_id", *keep_cols, "n_tokens"]
-    postings = chunks.select(*keys, F.explode("tokens").alias("term"))
+    # Passages can share an id: terms are counted for each passage, told apart by its tokens.
+    keys = ["chunk_id", *keep_cols, "n_tokens", "_passage"]
+    postings = (chunks.withColumn("_passage", F.xxhash64("tokens")).dropDuplicates(["chunk_id", "_passage"])
+                .select(*keys, F.explode("tokens").alias("term")))
     matched = (postings.join(qterms, "term")
                        .groupBy("query_id", *keys, "term", "qtf", "idf")
                        .agg(F.count(F.lit(1)).alias("tf")))
     tf = F.col("tf").cast("double")
     norm = F.lit(K1) * (F.lit(1 - B) + F.lit(B) * F.col("n_tokens") / F.lit(mean_len))
     contrib = F.col("qtf") * F.col("idf") * tf * F.lit(K1 + 1) / (tf + norm)
-    return (matched.groupBy("query_id", "chunk_id", *keep_cols)
+    return (matched.groupBy("query_id", "chunk_id", *keep_cols, "_passage")
                    .agg(F.sum(contrib).alias("_score"))
+                   .groupBy("query_id", "chunk_id", *keep_cols).agg(F.max("_score").alias("_score"))
                    .select("query_id", "chunk_id", *keep_cols,
                            F.round("_score", 6).alias("bm25_score")))
 

@@ -57,7 +57,7 @@ def derive_subject(product, category, tokens=NULL_TOKENS) -> Column:
     """
     prod = F.coalesce(ustrip(null_if_token(product, tokens)), F.lit(""))
     cat = F.coalesce(null_if_token(category, tokens), F.lit("other"))
-    joined = F.regexp_replace(F.concat(prod, F.lit(" - "), cat), r"^[ \-]+|[ \-]+$", "")
+    joined = F.regexp_replace(F.concat(prod, F.lit(" - "), cat), r"^[ \-]+|[ \-]+\z", "")
     return F.when(joined == F.lit(""), F.lit(SUBJECT_FALLBACK)).otherwise(joined)
 
 

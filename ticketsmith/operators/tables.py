@@ -80,18 +80,18 @@ def merge_by_key(target: DataFrame, source: DataFrame, key: str = "ticket_id",
     return joined.select(*[F.when(matched, F.col(f"_s_{c}")).otherwise(F.col(c)).alias(c) for c in cols])
 
 
-def merge_counts(target: DataFrame, source: DataFrame, key: str = "ticket_id") -> DataFrame:
-    """(inserted, updated) distinct source keys without / with a target match."""
-    tkeys = target.where(F.col(key).isNotNull()).select(key).distinct().withColumn("_hit", F.lit(True))
-    flagged = source.select(key).distinct().join(tkeys, key, "left")
-    return flagged.agg(F.count_if(F.col("_hit").isNull()).alias("inserted"),
-                       F.count_if(F.col("_hit")).alias("updated"))
-
-
 def gold_upsert(gold: DataFrame, silver: DataFrame, source_rows: int | None = None) -> DataFrame:
-    """Merge documents built from all of Silver into Gold on ticket_id."""
+    """Merge documents built from all of Silver into Gold on ticket_id.
+
+    A ticket that Silver holds several times merges as one document, the
+    smallest; rows without an id match nothing and are added each time.
+    """
     docs = gold_document(silver)
-    return merge_by_key(gold, docs, "ticket_id", GOLD_FIELDS, source_rows)
+    rest = [c for c in GOLD_FIELDS if c != "ticket_id"]
+    single = (docs.where(F.col("ticket_id").isNotNull()).groupBy("ticket_id")
+              .agg(F.min(F.struct(*rest)).alias("_row")).select("ticket_id", "_row.*").select(*GOLD_FIELDS))
+    merged = merge_by_key(gold, single, "ticket_id", GOLD_FIELDS, source_rows)
+    return merged.unionByName(docs.where(F.col("ticket_id").isNull()).select(*GOLD_FIELDS))
 
 
 def _committed(spark: SparkSession, path: str) -> bool:

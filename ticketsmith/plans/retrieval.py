@@ -270,8 +270,8 @@ def embed_texts(spark: SparkSession, tables_dir: str, model_factory=None) -> Dat
 
     Without a caller's model the hashed bag-of-words stand-in is used.
     """
-    chunks = chunk_documents(spark, tables_dir).select(
-        F.lit("chunk").alias("kind"), F.col("chunk_id").alias("id"), "text")
+    chunks = (chunk_documents(spark, tables_dir).groupBy("chunk_id").agg(F.min("text").alias("text"))
+              .select(F.lit("chunk").alias("kind"), F.col("chunk_id").alias("id"), "text"))
     qs = questions(spark, tables_dir).where(F.col("question").isNotNull()).select(
         F.lit("question").alias("kind"), F.col("query_id").cast("string").alias("id"), F.col("question").alias("text"))
     texts = chunks.unionByName(qs)
