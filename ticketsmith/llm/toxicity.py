@@ -74,8 +74,10 @@ class ToxicityModel:
         self.known.update(zip(words, means.tolist()))
 
     def score(self, text: str | None) -> float:
-        """Probability of the worst passage; a text without words has that of the bias."""
+        """Probability of the worst passage; 0 for a text without words."""
         words = text_words(text)
+        if not words:
+            return 0.0
         if len(self.known) > _REMEMBERED:
             self.known.clear()
         if missing := {w for w in words if w not in self.known}:
