@@ -1,6 +1,7 @@
 import json
 
-from ticketsmith.functions.contract import contract_error
+from ticketsmith.functions.contract import accept_repeated_keys, parsed_value
+from ticketsmith.functions.contract import contract_error as error_column
 from ticketsmith.operators import messages as MS
 
 # A made-up ticket used only by these tests.
@@ -21,39 +22,62 @@ def _with(**changes):
 _DROP = object()
 
 
-def test_error_codes_in_order():
-    assert contract_error(json.dumps(VALID)) is None
-    assert contract_error(None) == "malformed"
-    assert contract_error(json.dumps(VALID)[:-1]) == "malformed"
-    assert contract_error(json.dumps(VALID) + " x") == "malformed"
-    assert contract_error(json.dumps(VALID) + " \n") is None
-    assert contract_error("{'ticket_id': 'T-1'}") == "malformed"
-    assert contract_error('{"ticket_id": NaN}') == "malformed"
-    assert contract_error("[1]") == "not_object"
-    assert contract_error("42") == "not_object"
-    assert contract_error("null") == "not_object"
-    assert contract_error(_with(customer=_DROP)) == "required"
-    assert contract_error(_with(priority="high")) == "additional"
-    assert contract_error(_with(subject=5)) == "type"
-    assert contract_error(_with(customer=None)) == "type"
-    assert contract_error(_with(ticket_id="X-1")) == "pattern"
-    assert contract_error(_with(ticket_id="T-")) == "pattern"
-    assert contract_error(_with(ticket_id="T-1.0")) == "pattern"
-    assert contract_error(_with(ticket_id="T-1\r")) == "pattern"
-    assert contract_error(_with(ticket_id="T-1\n")) is None
-    assert contract_error(_with(body="")) == "min_length"
-    assert contract_error(_with(body=" ")) is None
-    assert contract_error(_with(category="Billing")) == "enum"
-    assert contract_error(_with(category="billing ")) == "enum"
-    assert contract_error(_with(created_at="yesterday")) is None
-    assert contract_error(_with(created_at="yesterday"), check_date_time=True) == "format"
+def _errors(spark, values, check_date_time=False):
+    accept_repeated_keys(spark)
+    rows = spark.createDataFrame(list(enumerate(values)), "i int, value string")
+    found = rows.select("i", error_column(parsed_value("value"), check_date_time).alias("error")).collect()
+    return [r.error for r in sorted(found)]
+
+
+def test_error_codes_in_order(spark):
+    cases = [
+        (json.dumps(VALID), None),
+        (None, "malformed"),
+        (json.dumps(VALID)[:-1], "malformed"),
+        (json.dumps(VALID) + " x", "malformed"),
+        (json.dumps(VALID) + " \n", None),
+        ("{'ticket_id': 'T-1'}", "malformed"),
+        ('{"ticket_id": NaN}', "malformed"),
+        ("[1]", "not_object"),
+        ("42", "not_object"),
+        ("null", "not_object"),
+        (_with(customer=_DROP), "required"),
+        (_with(priority="high"), "additional"),
+        (_with(subject=5), "type"),
+        (_with(customer=None), "type"),
+        (_with(ticket_id="X-1"), "pattern"),
+        (_with(ticket_id="T-"), "pattern"),
+        (_with(ticket_id="T-1.0"), "pattern"),
+        (_with(ticket_id="T-1\r"), "pattern"),
+        (_with(ticket_id="T-1\n"), None),
+        (_with(body=""), "min_length"),
+        (_with(body=" "), None),
+        (_with(category="Billing"), "enum"),
+        (_with(category="billing "), "enum"),
+        (_with(created_at="yesterday"), None),
+        ("", "malformed"),
+        (json.dumps(VALID) + "," + json.dumps(VALID), "malformed"),
+        (json.dumps(VALID) + "], [1", "malformed"),
+        (json.dumps(VALID) + '}, {"v": 1', "malformed"),
+        (json.dumps(VALID).replace("Ann", "A\tn"), "malformed"),
+        ("{}", "required"),
+        (_with(customer={"name": "Ann"}), "type"),
+        (_with(customer="Änn \U0001f600"), None),
+    ]
+    assert _errors(spark, [value for value, _ in cases]) == [code for _, code in cases]
+    assert _errors(spark, [_with(created_at="yesterday"), json.dumps(VALID)], check_date_time=True) == ["format", None]
+
+
+def test_checking_needs_no_python(spark):
+    df = spark.createDataFrame([], "partition int, offset long, key string, value string, timestamp timestamp")
+    plan = MS.valid_tickets(MS.validate(df))._jdf.queryExecution().executedPlan().toString()
+    assert "Python" not in plan and "from_json" in plan.lower() and plan.lower().count("from_json") == 1
 
 
 def test_repeated_key_judged_on_last_value(spark):
-    text = json.dumps(VALID)[:-1] + ', "category": "misc"}'
-    assert contract_error(text) == "enum"
+    last_wrong = json.dumps(VALID)[:-1] + ', "category": "misc"}'
     text = json.dumps(dict(VALID, category="misc"))[:-1] + ', "category": "other"}'
-    assert contract_error(text) is None
+    assert _errors(spark, [last_wrong, text]) == ["enum", None]
     df = spark.createDataFrame([(0, 1, "k", text, None)],
                                "partition int, offset long, key string, value string, timestamp timestamp")
     row = MS.valid_tickets(MS.validate(df)).first()

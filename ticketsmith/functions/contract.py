@@ -1,22 +1,17 @@
-"""The closed ticket contract, checked per message value.
+"""The closed ticket contract, checked per message value in JVM expressions.
 
 Spark's JSON readers are lenient (single quotes, NaN, text after the value,
-numbers read as strings), so the check parses each value with Python's strict
-JSON decoder inside an Arrow-batched pandas UDF.  The field values themselves
-are later extracted JVM-side with ``from_json``.
+numbers read as strings); its variant parser is strict except that it stops
+after the first value.  A value is therefore parsed inside an array and inside
+an object: whatever follows a first value breaks at least one of the two.
 
 Error codes, in the order they are tested; a record gets the first that applies.
 """
 
 from __future__ import annotations
 
-import json
-import re
-
-import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ..schemas import TICKET_CATEGORIES, TICKET_FIELDS, TICKET_SCHEMA
 from .text import col_of
@@ -25,82 +20,53 @@ ERROR_CODES = ("malformed", "not_object", "required", "additional", "type",
                "pattern", "min_length", "enum")
 
 # Ticket ids: "T-" then ASCII letters or digits; one final line feed is tolerated.
-_TICKET_ID = re.compile(r"T-[A-Za-z0-9]+\n?")
+_TICKET_ID = r"\AT-[A-Za-z0-9]+\n?\z"
+_RFC3339 = r"\A\d{4}-\d{2}-\d{2}[Tt ]\d{2}:\d{2}:\d{2}(\.\d+)?([Zz]|[+-]\d{2}:\d{2})\z"
 _MIN_LENGTH_FIELDS = ("customer", "subject", "body")
-_JSON_SPACE = " \t\n\r"
-
-
-def _refuse_constant(name):
-    raise ValueError(f"non-standard JSON constant {name}")
-
-
-_DECODER = json.JSONDecoder(parse_constant=_refuse_constant)
-
-
-def contract_error(value: str | None, check_date_time: bool = False) -> str | None:
-    """The first contract error code of one message value, or None when valid."""
-    if value is None:
-        return "malformed"
-    try:
-        start = len(value) - len(value.lstrip(_JSON_SPACE))
-        payload, end = _DECODER.raw_decode(value, start)
-    except (ValueError, RecursionError):
-        return "malformed"
-    if value[end:].strip(_JSON_SPACE):
-        return "malformed"
-    if not isinstance(payload, dict):
-        return "not_object"
-    if any(name not in payload for name in TICKET_FIELDS):
-        return "required"
-    if any(name not in TICKET_FIELDS for name in payload):
-        return "additional"
-    if any(not isinstance(payload[name], str) for name in TICKET_FIELDS):
-        return "type"
-    if _TICKET_ID.fullmatch(payload["ticket_id"]) is None:
-        return "pattern"
-    if any(len(payload[name]) < 1 for name in _MIN_LENGTH_FIELDS):
-        return "min_length"
-    if payload["category"] not in TICKET_CATEGORIES:
-        return "enum"
-    if check_date_time and not _is_date_time(payload["created_at"]):
-        return "format"
-    return None
-
-
-_RFC3339 = re.compile(
-    r"\d{4}-\d{2}-\d{2}[Tt ]\d{2}:\d{2}:\d{2}(\.\d+)?([Zz]|[+-]\d{2}:\d{2})")
-
-
-def _is_date_time(text: str) -> bool:
-    return _RFC3339.fullmatch(text) is not None
-
-
-@F.pandas_udf(T.StringType())
-def _contract_error_udf(values: pd.Series) -> pd.Series:
-    return values.map(lambda v: contract_error(None if v is None or v is pd.NA else v),
-                      na_action=None)
-
-
-@F.pandas_udf(T.StringType())
-def _contract_error_dt_udf(values: pd.Series) -> pd.Series:
-    return values.map(lambda v: contract_error(None if v is None or v is pd.NA else v, True),
-                      na_action=None)
-
-
-def contract_error_col(value, check_date_time: bool = False) -> Column:
-    """Column of error codes (null for valid values)."""
-    from pyspark.sql import SparkSession
-
-    from ..shipping import ship_package
-
-    spark = SparkSession.getActiveSession()
-    if spark is not None:
-        ship_package(spark)
-    udf = _contract_error_dt_udf if check_date_time else _contract_error_udf
-    return udf(col_of(value))
 
 
-def ticket_fields(value) -> list[Column]:
-    """The six ticket fields of a valid value (last value of a repeated key)."""
-    parsed = F.from_json(col_of(value), TICKET_SCHEMA)
-    return [parsed.getField(name).alias(name) for name in TICKET_FIELDS]
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """Let the session's variant parser take the last value of a repeated key instead of refusing the text."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
+def parsed_value(value) -> Column:
+    """The value as a variant; null unless it is exactly one strict JSON value.
+
+    Needs :func:`accept_repeated_keys` on the session.
+    """
+    text = col_of(value)
+    in_array = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    in_object = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    return F.when(in_array.isNotNull(), F.variant_get(in_object, "$.v", "variant"))
+
+
+def contract_error(parsed, check_date_time: bool = False) -> Column:
+    """Error code of a value parsed by :func:`parsed_value`; null for a valid one."""
+    parsed = col_of(parsed)
+    kind = F.schema_of_variant(parsed)
+    # The type of an object lists all its keys, so a ticket of six strings has exactly one type.
+    ticket = "OBJECT<" + ", ".join(f"{name}: STRING" for name in sorted(TICKET_FIELDS)) + ">"
+    fields = F.try_variant_get(parsed, "$", "map<string,variant>")
+    keys = F.map_keys(fields)
+    text = {name: F.try_variant_get(parsed, f"$.{name}", "string") for name in TICKET_FIELDS}
+    wanted = F.array(*map(F.lit, TICKET_FIELDS))
+    shape = (F.when(parsed.isNull(), "malformed")
+             .when(~kind.startswith("OBJECT<"), "not_object")
+             .when(F.size(F.array_except(wanted, keys)) > 0, "required")
+             .when(F.size(keys) > len(TICKET_FIELDS), "additional")
+             .otherwise("type"))
+    content = (F.when(~text["ticket_id"].rlike(_TICKET_ID), "pattern")
+               .when(F.least(*[F.length(text[name]) for name in _MIN_LENGTH_FIELDS]) < 1, "min_length")
+               .when(~text["category"].isin(*TICKET_CATEGORIES), "enum"))
+    if check_date_time:
+        content = content.when(~text["created_at"].rlike(_RFC3339), "format")
+    return F.when(kind == ticket, content).otherwise(shape)
+
+
+def ticket_fields(value) -> Column:
+    """The six ticket fields of a valid value as columns (last value of a repeated key).
+
+    A generator, so that each value is parsed once and not once per field.
+    """
+    return F.inline(F.array(F.from_json(col_of(value), TICKET_SCHEMA)))

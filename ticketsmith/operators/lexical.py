@@ -26,9 +26,6 @@ K1 = 1.5
 B = 0.75
 EPSILON = 0.25
 
-# Largest question-term table shipped whole to every task.
-MAX_BROADCAST_TERMS = 2_000_000
-
 
 @dataclass(frozen=True)
 class CorpusTotals:
@@ -67,11 +64,6 @@ def question_terms(questions: DataFrame, stats: DataFrame, text_col: str = "ques
     return q.join(stats.select("term", "idf"), "term")
 
 
-def _small(df: DataFrame, limit: int) -> DataFrame:
-    """Broadcast hint for a table whose row count is checked to be under ``limit``."""
-    return F.broadcast(df) if df.count() <= limit else df
-
-
 def bm25_hits(chunks: DataFrame, qterms: DataFrame, totals: CorpusTotals,
               keep_cols: tuple = ("ticket_id", "chunk_idx")) -> DataFrame:
     """BM25 score of every (question, passage) pair sharing at least one term.
@@ -79,7 +71,6 @@ def bm25_hits(chunks: DataFrame, qterms: DataFrame, totals: CorpusTotals,
     Output: query_id, chunk_id, *keep_cols, bm25_score (rounded to 6 places).
     """
     mean_len = totals.mean_len if totals.mean_len > 0 else 1.0
-    qterms = _small(qterms.cache(), MAX_BROADCAST_TERMS)
     # Passages can share an id: terms are counted for each passage, told apart by its tokens.
     keys = ["chunk_id", *keep_cols, "n_tokens", "_passage"]
     postings = (chunks.withColumn("_passage", F.xxhash64("tokens")).dropDuplicates(["chunk_id", "_passage"])

@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.contract import contract_error_col, ticket_fields
-from ..schemas import TICKET_FIELDS
+from ..functions.contract import accept_repeated_keys, contract_error, parsed_value, ticket_fields
 
 LANDING = "landing"
 DEAD_LETTER = "dead_letter"
@@ -14,8 +13,12 @@ DEAD_LETTER = "dead_letter"
 
 def validate(messages: DataFrame, check_date_time: bool = False) -> DataFrame:
     """Add ``error`` (first contract error code, null when valid) and ``valid``."""
-    err = contract_error_col(F.col("value"), check_date_time)
-    return messages.withColumn("error", err).withColumn("valid", F.col("error").isNull())
+    accept_repeated_keys(messages.sparkSession)
+    # An inlined array keeps the optimizer from copying the parser into every use of its result.
+    parsed = messages.select("*", F.inline(F.array(F.struct(parsed_value("value").alias("_parsed")))))
+    checked = parsed.select(*messages.columns,
+                            F.inline(F.array(F.struct(contract_error("_parsed", check_date_time).alias("error")))))
+    return checked.withColumn("valid", F.col("error").isNull())
 
 
 def route(validated: DataFrame) -> DataFrame:
@@ -26,7 +29,7 @@ def route(validated: DataFrame) -> DataFrame:
 
 def valid_tickets(validated: DataFrame, keep=("partition", "offset", "timestamp")) -> DataFrame:
     """Valid messages as ticket rows: coordinates plus the six fields of the JSON value."""
-    return validated.where(F.col("valid")).select(*keep, *ticket_fields(F.col("value")))
+    return validated.where(F.col("valid")).select(*keep, ticket_fields("value"))
 
 
 def dead_letters(validated: DataFrame) -> DataFrame:
@@ -91,13 +94,3 @@ def ticket_versions(validated: DataFrame) -> DataFrame:
         F.min("offset").alias("first_offset"), F.max("offset").alias("last_offset"),
         F.min("timestamp").alias("first_time"), F.max("timestamp").alias("last_time"),
         F.count_if(F.col("late")).cast("bigint").alias("late"))
-
-
-def stream_outcomes(validated: DataFrame) -> DataFrame:
-    """One row per message in the stream-ingest result layout."""
-    fields = ticket_fields(F.col("value"))
-    return validated.select(
-        "partition", "offset", "valid", "error",
-        F.when(F.col("valid"), F.lit(None).cast("string")).otherwise(F.col("value")).alias("payload"),
-        *[F.when(F.col("valid"), f).otherwise(F.lit(None).cast("string")).alias(name)
-          for f, name in zip(fields, TICKET_FIELDS)])

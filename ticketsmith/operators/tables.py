@@ -17,9 +17,6 @@ from ..schemas import GOLD_FIELDS, TICKET_FIELDS
 from ..sources import storage
 from .documents import gold_document
 
-# Largest source batch joined as a broadcast side during a merge.
-MAX_BROADCAST_MERGE_ROWS = 2_000_000
-
 
 class SchemaMismatchError(ValueError):
     """A batch's column names or types differ from the table's."""
@@ -53,34 +50,24 @@ def dedupe_by_key(df: DataFrame, key: str = "ticket_id") -> DataFrame:
     return agg.select(key, *[pick.getField(c).alias(c) for c in others])
 
 
-def merge_by_key(target: DataFrame, source: DataFrame, key: str = "ticket_id",
-                 columns=TICKET_FIELDS, source_rows: int | None = None) -> DataFrame:
+def merge_by_key(target: DataFrame, source: DataFrame, key: str = "ticket_id", columns=TICKET_FIELDS) -> DataFrame:
     """Upsert: replace every target row whose key equals a source key, insert the rest.
 
     Matches replace all columns with no recency test; null keys never match;
-    nothing is deleted.  ``source`` must hold one row per key.  A small source
-    (checked row count) is broadcast so the target is streamed once without a
-    shuffle; otherwise a full outer join on the key is used.
+    nothing is deleted.  ``source`` must hold one row per key.  Rows with a null
+    key bypass the join, which would otherwise gather them in one task.
     """
     cols = list(columns)
-    src = source.select(*cols)
-    tgt = target.select(*cols)
-    rows = source_rows if source_rows is not None else src.count()
-    if rows <= MAX_BROADCAST_MERGE_ROWS:
-        s = src.select(*[F.col(c).alias(f"_s_{c}") for c in cols])
-        joined = tgt.join(F.broadcast(s), tgt[key] == s[f"_s_{key}"], "left")
-        matched = F.col(f"_s_{key}").isNotNull()
-        updated = joined.select(*[F.when(matched, F.col(f"_s_{c}")).otherwise(F.col(c)).alias(c) for c in cols])
-        hit_keys = (tgt.join(F.broadcast(src.select(key)), key, "left_semi").select(key).distinct())
-        inserted = src.join(F.broadcast(hit_keys), key, "left_anti")
-        return updated.unionByName(inserted)
-    s = src.select(*[F.col(c).alias(f"_s_{c}") for c in cols])
-    joined = tgt.join(s, tgt[key] == s[f"_s_{key}"], "full_outer")
+    tgt, src = target.select(*cols), source.select(*cols)
+    has_key = F.col(key).isNotNull()
+    new = src.where(has_key).select(*[F.col(c).alias(f"_s_{c}") for c in cols])
+    joined = tgt.where(has_key).join(new, F.col(key) == F.col(f"_s_{key}"), "full_outer")
     matched = F.col(f"_s_{key}").isNotNull()
-    return joined.select(*[F.when(matched, F.col(f"_s_{c}")).otherwise(F.col(c)).alias(c) for c in cols])
+    merged = joined.select(*[F.when(matched, F.col(f"_s_{c}")).otherwise(F.col(c)).alias(c) for c in cols])
+    return merged.unionByName(tgt.where(~has_key)).unionByName(src.where(~has_key))
 
 
-def gold_upsert(gold: DataFrame, silver: DataFrame, source_rows: int | None = None) -> DataFrame:
+def gold_upsert(gold: DataFrame, silver: DataFrame) -> DataFrame:
     """Merge documents built from all of Silver into Gold on ticket_id.
 
     A ticket that Silver holds several times merges as one document, the
@@ -90,7 +77,7 @@ def gold_upsert(gold: DataFrame, silver: DataFrame, source_rows: int | None = No
     rest = [c for c in GOLD_FIELDS if c != "ticket_id"]
     single = (docs.where(F.col("ticket_id").isNotNull()).groupBy("ticket_id")
               .agg(F.min(F.struct(*rest)).alias("_row")).select("ticket_id", "_row.*").select(*GOLD_FIELDS))
-    merged = merge_by_key(gold, single, "ticket_id", GOLD_FIELDS, source_rows)
+    merged = merge_by_key(gold, single, "ticket_id", GOLD_FIELDS)
     return merged.unionByName(docs.where(F.col("ticket_id").isNull()).select(*GOLD_FIELDS))
 
 

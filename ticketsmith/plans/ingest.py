@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import messages as MS
-from ..schemas import LANDING_SCHEMA, TICKET_FIELDS
+from ..schemas import LANDING_FILE_SCHEMA, TICKET_FIELDS
 from ..session import new_work_dir
 from ..sources.tables import read_table
 from ..sources.topic import read_topic, write_topic
@@ -110,7 +110,7 @@ class LandingSchemaError(ValueError):
 
 
 _LANDING_TYPES = {f.name: ("STRING" if f.dataType.simpleString() == "string" else "BIGINT")
-                  for f in LANDING_SCHEMA.fields}
+                  for f in LANDING_FILE_SCHEMA.fields}
 
 
 def check_landing(spark: SparkSession, landing_dir: str) -> None:

@@ -23,6 +23,10 @@ LANDING_SCHEMA = T.StructType(
     + list(TICKET_SCHEMA.fields)
 )
 
+# Landing files also keep when the message was sent, in microseconds since 1970.
+MESSAGE_TIME = "message_time"
+LANDING_FILE_SCHEMA = T.StructType([*LANDING_SCHEMA.fields, T.StructField(MESSAGE_TIME, T.LongType())])
+
 # Bronze rows: landing rows plus the message timestamp (null when unknown).
 BRONZE_SCHEMA = T.StructType(
     [T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType()),
