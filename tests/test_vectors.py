@@ -40,13 +40,27 @@ def test_approx_search_recall_and_exact_scores(spark, small_tables):
     exact = {}
     for r in V.vector_search(pv, qv, 10).collect():
         exact.setdefault(r.query_id, []).append(r.vector_score)
-    for method in ("sampled", "kmeans"):
-        approx = {}
-        for r in ann.approx_vector_search(pv, qv, 10, method=method).collect():
-            approx.setdefault(r.query_id, []).append(r.vector_score)
-        recalls = []
-        for q, scores in exact.items():
-            assert len(approx[q]) == len(scores)
-            tenth = min(scores)
-            recalls.append(min(sum(1 for s in approx[q] if s >= tenth), 10) / len(scores))
-        assert sum(recalls) / len(recalls) >= 0.9
+    approx = {}
+    for r in ann.approx_vector_search(pv, qv, 10).collect():
+        approx.setdefault(r.query_id, []).append(r.vector_score)
+    recalls = []
+    for q, scores in exact.items():
+        assert len(approx[q]) == len(scores)
+        tenth = min(scores)
+        recalls.append(min(sum(1 for s in approx[q] if s >= tenth), 10) / len(scores))
+    assert sum(recalls) / len(recalls) >= 0.9
+
+
+def test_approx_search_serves_every_vector_length(spark):
+    from ticketsmith.operators import ann
+
+    rows = [(f"a-c{i}", "a", i, [1.0, float(i)]) for i in range(30)]
+    rows += [("b-c0", "b", 0, [1.0, 0.0, 5.0]), ("c-c0", "c", 0, None), ("d-c0", "d", 0, [])]
+    layout = "chunk_id string, ticket_id string, chunk_idx int, embedding array<float>"
+    pv = spark.createDataFrame(rows, layout)
+    qv = spark.createDataFrame([(1, [0.0, 1.0]), (2, [0.0, 0.0, 1.0]), (3, [1.0]), (4, None)],
+                               "query_id long, embedding array<float>")
+    got = [(r.query_id, r.rank, r.chunk_id, r.vector_score)
+           for r in ann.approx_vector_search(pv, qv, 2).orderBy("query_id", "rank").collect()]
+    assert got == [(1, 1, "a-c29", 29.0), (1, 2, "a-c28", 28.0), (2, 1, "b-c0", 5.0)]
+    assert ann.approx_vector_search(pv.limit(0), qv, 2).count() == 0
