@@ -249,7 +249,9 @@ def join_similar(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "te
     Input columns with one of the new names are replaced.
     """
     kept = [c for c in (docs.columns if keep is None else keep) if c not in ("n_shingles", "component_id", "component")]
-    source = docs.select(F.struct(*kept).alias("kept"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    # The text is written once, whether or not it is also a kept column.
+    others = [c for c in kept if c != text_col] or [id_col]
+    source = docs.select(F.struct(*others).alias("kept"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     rows = write_stage(_rows_of(source, "text", words).withColumn("row", F.monotonically_increasing_id()), "incidence")
     # Equal sets are one row of the matrix from here on.
     sets = write_stage(rows.where("n_shingles > 0").groupBy("digest")
@@ -269,8 +271,9 @@ def join_similar(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "te
     smallest = named.groupBy("component").agg(F.min("least_id").alias("component_id"))
     found = named.join(smallest, "component")
     alone = F.col("n_shingles") == 0
-    return (rows.select("kept", "id", "row", "digest", "n_shingles").join(found, "digest", "left")
-            .select("kept.*", "n_shingles", F.when(alone, F.col("id")).otherwise(F.col("component_id")).alias("component_id"),
+    back = [F.col("text").alias(c) if c == text_col else F.col("kept").getField(c).alias(c) for c in kept]
+    return (rows.select("kept", "id", "text", "row", "digest", "n_shingles").join(found, "digest", "left")
+            .select(*back, "n_shingles", F.when(alone, F.col("id")).otherwise(F.col("component_id")).alias("component_id"),
                     F.coalesce("component", "row").alias("component")))
 
 
