@@ -157,12 +157,24 @@ def test_repeats_are_found_wherever_they_stand(spark):
     frame = spark.createDataFrame(docs, "doc_id long, text string")
     rows = repeated_passages(frame).collect()
     pairs = {(r.doc_id, r.original_id) for r in rows}
-    assert pairs <= {(i + 60, i) for i in range(60)} and len(pairs) >= 58
+    assert pairs == {(i + 60, i) for i in range(60)} and len(rows) == 60
     for r in rows:
-        assert docs[r.doc_id][1].encode()[r.start:r.end] in docs[r.original_id][1].encode()
+        found = docs[r.doc_id][1].encode()[r.start:r.end]
+        assert passages[r.original_id].encode() in found and found in docs[r.original_id][1].encode()
     assert repeated_passages(frame.limit(0)).count() == 0
 
 
+def test_every_passage_of_over_fifty_words_is_found(spark):
+    rnd = random.Random(12)
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    passages = [text_of(rnd, 51, letters if i % 2 else WORDS) for i in range(400)] + ["é " * 51, "a b c " * 17]
+    docs = [(i, f"{text_of(rnd, i % 70)}<{i}>{p}<{i}>{text_of(rnd, 9)}") for i, p in enumerate(passages * 2)]
+    rows = repeated_passages(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    found = {(r.doc_id, r.original_id): docs[r.doc_id][1].encode()[r.start:r.end] for r in rows}
+    for i, p in enumerate(passages):
+        assert p.encode() in found[i + len(passages), i]
+
+
 def test_languages_of_held_out_texts(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
     model = language.fit_languages(docs.where(~language.held_out()), per_language=100)

@@ -1,11 +1,11 @@
-"""Passages that repeat across a corpus, found by content-defined chunking.
+"""Passages that repeat across a corpus, found by chunks that texts choose alike.
 
-A gear hash rolls over the bytes of a text and cuts it wherever the hash of
-the last bytes has a certain form.  Cuts depend on the content alone, so after
-an insertion the chunks fall into step again and equal passages give equal
-chunks wherever they stand.  Chunks are compared by digest over the whole
+Every stretch of text as long as the shortest passage marks one chunk inside
+it, by its content alone.  So equal passages mark equal chunks wherever they
+stand, and none is without one.  Chunks are compared by digest over the whole
 corpus; each one's first place is its original and all others are repeats.
-Repeated chunks that follow each other form a passage.
+Repeated chunks that touch form a passage, which then grows at both ends as
+far as its text equals that around the original.
 """
 
 from __future__ import annotations
@@ -19,68 +19,104 @@ from pyspark.sql import types as T
 
 from .batches import annotate, write_stage
 
-CUT_BITS = 5
-"""A cut follows one byte in 2**CUT_BITS, on average."""
-SHORTEST, LONGEST = 16, 160
-"""Bytes of a chunk; the last one of a text can be shorter."""
-PASSAGE_BYTES = 112
-"""Repeated chunks in a row count from this size on: less than fifty words, of which cuts at both ends miss a part."""
+PASSAGE_BYTES = 101
+"""Repeats count from this size on: fifty-one words of one letter with the spaces between them."""
+KEY_BYTES = 8
+"""Bytes whose hash decides which chunk a stretch marks."""
 
 _GEAR = np.frombuffer(b"".join(hashlib.blake2b(bytes([b]), digest_size=4, key=b"gear").digest() for b in range(256)),
                       np.uint32)
 
 
-def cut_places(data: bytes) -> list[int]:
-    """Ends of the chunks of a text.
+def chunk_spacing(passage_bytes: int) -> int:
+    """Most bytes from one chunk to the next; chunks are ``KEY_BYTES`` longer, so neighbours overlap."""
+    if passage_bytes < 4 * KEY_BYTES:
+        raise ValueError(f"passages must have at least {4 * KEY_BYTES} bytes")
+    return (passage_bytes - KEY_BYTES + 1) // 2
 
-    The gear hash doubles and adds a random number for each byte; in 32 bits it
-    is the same as a sum over the last 32 bytes, which doubling steps give for
-    all places at once.
+
+def chunk_places(data: bytes, spacing: int) -> list[int]:
+    """Starts of the chunks of a text.
+
+    In each stretch of ``2 * spacing + KEY_BYTES - 1`` bytes, the key with the
+    smallest hash decides: its distance from the start of the stretch, modulo
+    the spacing, is that of the chunk.  Neighbouring stretches mostly agree.
     """
-    if not data:
+    n_keys = 2 * spacing
+    if len(data) < n_keys + KEY_BYTES - 1:
         return []
     value = _GEAR[np.frombuffer(data, np.uint8)]
-    for step in (1, 2, 4, 8, 16):
-        earlier = np.zeros_like(value)
-        earlier[step:] = value[:-step]
-        value = value + (earlier << np.uint32(step))
-    chosen = np.flatnonzero(value >> np.uint32(32 - CUT_BITS) == 0) + 1
-    ends, last = [], 0
-    for end in [*chosen.tolist(), len(data)]:
-        while end - last > LONGEST:
-            last += LONGEST
-            ends.append(last)
-        if end - last >= SHORTEST:
-            ends.append(end)
-            last = end
-    if last < len(data):
-        ends.append(len(data))
-    return ends
-
-
-_CHUNKS = [T.StructField("ends", T.ArrayType(T.IntegerType())), T.StructField("digests", T.ArrayType(T.BinaryType()))]
-
-
-def chunk_texts(docs: DataFrame, keep: list[str] | None = None, text_col: str = "text") -> DataFrame:
-    """Add ``ends`` (in UTF-8 bytes) and 12-byte ``digests`` of the chunks; null and empty texts have none."""
-    def make():
-        from xxhash import xxh3_128_digest
+    for step in (1, 2, 4):
+        value = value[step:] + (value[:-step] * np.uint32(31 ** step % 2**32))
+    least = (value.astype(np.uint64) << np.uint64(32)) | np.arange(len(value), dtype=np.uint64)
+    span = 1
+    while 2 * span <= n_keys:
+        least = np.minimum(least[:-span], least[span:])
+        span *= 2
+    if span < n_keys:
+        least = np.minimum(least[:span - n_keys], least[n_keys - span:])
+    stretch = np.arange(len(least))
+    marked = np.zeros(len(data), bool)
+    marked[stretch + ((least & np.uint64(2**32 - 1)).astype(np.int64) - stretch) % spacing] = True
+    return np.flatnonzero(marked).tolist()
+
+
+def text_chunks(data: bytes, spacing: int) -> list[tuple[int, int]]:
+    """Start and 64-bit digest of each chunk.
+
+    Text of one repeated pattern marks the same chunk again and again; of
+    these, only as many are kept as it takes to overlap.
+    """
+    from xxhash import xxh3_64_intdigest
+
+    places = chunk_places(data, spacing)
+    chunks: list[tuple[int, int]] = []
+    for at, after in zip(places, [*places[1:], len(data) + spacing]):
+        digest = xxh3_64_intdigest(data[at:at + spacing + KEY_BYTES]) - 2**63
+        if not chunks or digest != chunks[-1][1] or after - chunks[-1][0] > spacing:
+            chunks.append((at, digest))
+    return chunks
+
+
+_CHUNKS = [T.StructField("places", T.ArrayType(T.IntegerType())), T.StructField("digests", T.ArrayType(T.LongType()))]
 
+
+def chunk_texts(docs: DataFrame, spacing: int, keep: list[str] | None = None, text_col: str = "text") -> DataFrame:
+    """Add ``places`` (in UTF-8 bytes) and ``digests`` of the chunks; texts shorter than a passage have none."""
+    def make():
         def compute(texts: list) -> dict:
-            ends, digests = [], []
-            for text in texts:
-                data = (text or "").encode("utf-8", "surrogatepass")
-                own = cut_places(data)
-                ends.append(own)
-                digests.append([xxh3_128_digest(data[a:b])[:12] for a, b in zip([0, *own], own)])
-            return {"ends": ends, "digests": digests}
+            chunks = [text_chunks((text or "").encode("utf-8", "surrogatepass"), spacing) for text in texts]
+            return {"places": [[at for at, _ in own] for own in chunks],
+                    "digests": [[digest for _, digest in own] for own in chunks]}
         return compute
     return annotate(docs, text_col, make, _CHUNKS, keep)
 
 
+def _grown(edges: DataFrame, texts: DataFrame, size: int, spacing: int) -> DataFrame:
+    """Add ``more``: by how many bytes the text beyond each edge equals that beyond the original's.
+
+    An edge is a chunk at the left or right end of a passage.  Equal text goes
+    on for less than the spacing, or it would hold a further chunk.
+    """
+    place = ["id", "row", "at", "right"]
+    wanted = edges.select(place).union(edges.select("first.id", "first.row", "first.at", "right")).distinct()
+    data, at = F.col("text").cast("binary"), F.col("at")
+    beyond = F.when(F.col("right"), F.substring(data, at + size + 1, F.lit(spacing))).otherwise(
+        F.substring(data, F.greatest(at - spacing, F.lit(0)) + 1, F.least(at, F.lit(spacing))))
+    beyond = write_stage(wanted.join(texts, ["id", "row"]).select(F.struct(place).alias("place"), beyond.alias("beyond"))
+                         .distinct(), "surroundings")
+    own = beyond.select(F.col("place").alias("own_place"), F.col("beyond").alias("own"))
+    part = lambda c, n: F.when(F.col("right"), F.substring(c, F.lit(1), n)).otherwise(
+        F.substring(c, F.length(c) - n + 1, n))
+    lengths = F.sequence(F.lit(0), F.least(F.length("own"), F.length("beyond")))
+    return (edges.join(own, F.struct(place) == F.col("own_place"))
+            .join(beyond, F.struct("first.id", "first.row", "first.at", "right") == F.col("place"))
+            .withColumn("more", F.size(F.filter(lengths, lambda n: part(F.col("own"), n) == part(F.col("beyond"), n))) - 1))
+
+
 def repeated_passages(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text",
                       passage_bytes: int = PASSAGE_BYTES) -> DataFrame:
-    """Passages whose chunks all occur earlier in the corpus, by id and place.
+    """Passages of at least ``passage_bytes`` that occur earlier in the corpus, by id and place.
 
     One row per passage: the id column, ``start`` and ``end`` in UTF-8 bytes,
     ``n_chunks``, and ``original_id``, the document with the first occurrence
@@ -88,29 +124,47 @@ def repeated_passages(docs: DataFrame, *, id_col: str = "doc_id", text_col: str
     so dropping all these passages leaves one copy of everything.  Rows with a
     null id are left out; rows that share an id count as one text after another
     only if their texts differ.
+
+    Ends are exact if the chunk there first occurs in the same surroundings;
+    otherwise up to half of ``passage_bytes`` can be missing at an end.  A
+    passage of less than twice ``passage_bytes`` can then count as too short.
     """
-    source = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    chunked = write_stage(chunk_texts(source, ["id"]).withColumn("row", F.xxhash64("digests"))
-                          .where(F.size("ends") > 0), "chunks")
-    chunks = chunked.select("id", "row", F.posexplode("digests").alias("k", "digest"))
+    spacing = chunk_spacing(passage_bytes)
+    size = spacing + KEY_BYTES
+    texts = (docs.where(F.col(id_col).isNotNull())
+             .select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
+             .withColumn("row", F.xxhash64("text")))
+    chunked = write_stage(chunk_texts(texts, spacing, ["id", "row"]).where(F.size("places") > 0), "chunks")
+    chunks = (chunked.select("id", "row", F.explode(F.arrays_zip("places", "digests")).alias("c"))
+              .select("id", "row", F.col("c.places").alias("at"), F.col("c.digests").alias("digest")))
     # The first place of each chunk that occurs more than once; tasks compare their own chunks first.
-    place = F.struct("id", "row", "k")
-    firsts = (chunks.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-              .where("first != last").drop("last"))
-    repeats = chunks.join(firsts, "digest").where(place != F.col("first"))
-    in_text = Window.partitionBy("id", "row").orderBy("k")
-    runs = (repeats.select("id", "row", "k", F.col("first.id").alias("original_id")).distinct()
-            .withColumn("run", F.col("k") - F.row_number().over(in_text)))
-    passages = runs.groupBy("id", "row", "run").agg(F.min("k").alias("a"), F.max("k").alias("b"),
-                                                    F.min_by("original_id", "k").alias("original_id"))
-    texts = chunked.select("id", "row", "ends").dropDuplicates(["id", "row"])
-    start = F.coalesce(F.try_element_at("ends", F.when(F.col("a") > 0, F.col("a")).otherwise(F.lit(None).cast("int"))),
-                       F.lit(0))
-    return (passages.join(texts, ["id", "row"])
-            .select(F.col("id").alias(id_col), start.alias("start"),
-                    F.element_at("ends", F.col("b") + 1).alias("end"),
-                    (F.col("b") - F.col("a") + 1).alias("n_chunks"), "original_id")
-            .where(F.col("end") - F.col("start") >= passage_bytes))
+    place = F.struct("id", "row", "at")
+    firsts = (chunks.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("n"))
+              .where("n > 1").drop("n"))
+    repeats = chunks.join(firsts, "digest").where(place != F.col("first")).select("id", "row", "at", "first").distinct()
+    in_text = Window.partitionBy("id", "row").orderBy("at")
+    apart = F.coalesce(F.col("at") - F.lag("at").over(in_text) > size, F.lit(True))
+    runs = (repeats.withColumn("apart", apart.cast("int")).withColumn("run", F.sum("apart").over(in_text))
+            .groupBy("id", "row", "run")
+            .agg(F.count("*").alias("n_chunks"), F.min(F.struct("at", "first")).alias("a"), F.max(F.struct("at", "first")).alias("b")))
+    runs = write_stage(runs, "runs")
+    edge = lambda c, right: F.struct(F.col(f"{c}.at"), F.col(f"{c}.first"), F.lit(right).alias("right"))
+    edges = runs.select("id", "row", "run", "n_chunks", F.inline(F.array(edge("a", False), edge("b", True))))
+    passages = (_grown(edges, texts, size, spacing).groupBy("id", "row", "run")
+                .agg(F.min(F.when(~F.col("right"), F.col("at") - F.col("more"))).alias("start"),
+                     F.max(F.when(F.col("right"), F.col("at") + size + F.col("more"))).alias("end"),
+                     F.first("n_chunks").alias("n_chunks"),
+                     F.min(F.when(~F.col("right"), F.col("first.id"))).alias("original_id")))
+    # Passages that have grown into each other are one.
+    by_start = Window.partitionBy("id", "row").orderBy("start", "run")
+    reached = F.max("end").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
+    return (passages.withColumn("new", F.coalesce(F.col("start") > reached, F.lit(True)).cast("int"))
+            .withColumn("passage", F.sum("new").over(by_start))
+            .groupBy("id", "row", "passage")
+            .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sum("n_chunks").cast("int").alias("n_chunks"),
+                 F.min_by("original_id", F.struct("start", "run")).alias("original_id"))
+            .where(F.col("end") - F.col("start") >= passage_bytes)
+            .select(F.col("id").alias(id_col), "start", "end", "n_chunks", "original_id"))
 
 
 def corpus_repeats(spark, tables_dir: str) -> DataFrame:
