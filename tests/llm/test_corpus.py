@@ -148,6 +148,14 @@ def test_personal_data_is_masked(spark):
     assert (texts[100], texts[101], texts[102]) == ("write to [EMAIL] or [IP]", None, "nothing to see")
 
 
+def test_long_credentials_are_masked(spark):
+    # Made-up tokens of 128 to 4,000 characters.
+    tokens = [hashlib.shake_256(bytes([i])).hexdigest(n // 2) for i, n in enumerate([128, 130, 200, 600, 4000] * 6)]
+    frame = spark.createDataFrame([(i, f"bearer {t} is here") for i, t in enumerate(tokens)], "doc_id long, text string")
+    found = personal_data.find_personal_data(frame, personal_data.fit_span_model(frame), masked_col="text")
+    assert {r.text for r in found.collect()} == {"bearer [CREDENTIAL] is here"}
+
+
 def test_repeats_are_found_wherever_they_stand(spark):
     rnd = random.Random(9)
     words = [f"{w}{i}" for w in WORDS for i in range(40)]

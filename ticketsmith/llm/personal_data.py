@@ -76,7 +76,7 @@ def base_spans(text: str) -> list[Span]:
 # --- suspicious spans and what labelers think of them ----------------------------------------
 
 _CANDIDATES = {
-    "credential": re.compile(r"""(?<![\w+/-])(?=[\w+/-]*[0-9])(?=[\w+/-]*[A-Za-z])[A-Za-z0-9_+/-]{12,128}+(?![\w+/-])"""),
+    "credential": re.compile(r"""(?<![\w+/-])(?=[\w+/-]*[0-9])(?=[\w+/-]*[A-Za-z])[A-Za-z0-9_+/-]{12,}+(?![\w+/-])"""),
     "identity": re.compile(r"(?<![\w.+-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-])"),
     "local_phone": re.compile(r"(?<![\w+)-])(?<!\+[0-9] )\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![\w-])"),
 }
@@ -186,10 +186,15 @@ _SPANS = T.ArrayType(T.StructType([T.StructField("kind", T.StringType()), T.Stru
 
 
 def all_spans(text: str, model: SpanModel) -> list[Span]:
-    """Base spans and accepted suspicious ones that don't touch these, by kind and place."""
+    """Base spans and accepted suspicious ones, by kind and place.
+
+    A suspicious span may hold whole base spans, as a long credential can have
+    digits like those of a card; one that touches them otherwise is left out.
+    """
     spans = base_spans(text)
+    holds = lambda a, b, start, end: a <= start and end <= b and b - a > end - start
     added = [(kind, a, b) for kind, a, b, pattern in suspicious_spans(text)
-             if model.accepts(pattern) and not any(a < end and start < b for _, start, end in spans)]
+             if model.accepts(pattern) and all(b <= start or end <= a or holds(a, b, start, end) for _, start, end in spans)]
     return sorted(spans + added, key=lambda s: (KINDS.index(s[0]), s[1]))
 
 
