@@ -1,8 +1,13 @@
+import json
+
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from ticketsmith.functions.dates import normalize_timestamp
 from ticketsmith.functions.relevance import parse_relevance
 from ticketsmith.operators import prepare as P
+from ticketsmith.session import new_work_dir
+from ticketsmith.sources.files import write_json_array
 
 
 def _one(spark, expr, value, dtype="string"):
@@ -63,3 +68,15 @@ def test_parse_relevance(spark):
 def test_head_sample_keeps_first_rows(spark):
     df = spark.range(0, 50).withColumnRenamed("id", "line_no").repartition(5)
     assert [r.line_no for r in P.head_sample(df, 7).collect()] == list(range(7))
+
+
+def test_json_array_is_prepared_by_many_tasks(spark):
+    task = F.udf(lambda _: TaskContext.get().partitionId(), "int")
+    rows = spark.range(0, 40, 1, 4).select("id", (-F.col("id")).alias("line"), task("id").alias("task"))
+    for order_col, want in ((None, list(range(40))), ("line", list(range(39, -1, -1)))):
+        path = f"{new_work_dir(spark, 'test-json')}/rows"
+        write_json_array(rows, path, order_col)
+        (text,) = spark.read.text(path, wholetext=True).collect()
+        written = json.loads(text.value)
+        assert [r["id"] for r in written] == want
+        assert len({r["task"] for r in written}) == 4

@@ -45,16 +45,15 @@ def read_csv_as_text(spark: SparkSession, path: str, position_col: str | None =
 def write_json_array(df: DataFrame, path: str, order_col: str | None = None) -> None:
     """Write rows as one indented UTF-8 JSON array file (non-ASCII kept).
 
-    A single array file is an interchange format for small extracts; it is
-    written by one task.  Use JSON lines for large outputs.
+    A single array file is an interchange format for small extracts; one task
+    sorts and writes it, after all tasks have prepared its rows.  Without
+    ``order_col`` rows keep their order.  Use JSON lines for large outputs.
     """
     ship_package(df.sparkSession)
     cols = [c for c in df.columns if c != order_col]
-    lines = df.select(*([order_col] if order_col else []), F.to_json(F.struct(*cols)).alias("j"))
-    one = lines.coalesce(1)
-    if order_col:
-        one = one.sortWithinPartitions(order_col)
-    one = one.select("j")
+    order = F.col(order_col) if order_col else F.monotonically_increasing_id()
+    lines = df.select(order.alias("_order"), F.to_json(F.struct(*cols)).alias("j"))
+    one = lines.repartition(1).sortWithinPartitions("_order").select("j")
 
     def frame(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         # One line per element; the last element is held back so it gets no comma.
