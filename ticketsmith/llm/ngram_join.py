@@ -123,15 +123,15 @@ def _rows_of(docs: DataFrame, text_col: str, words: int) -> DataFrame:
     return annotate(docs, text_col, make, fields)
 
 
-def linked_pairs(pairs: DataFrame, texts: DataFrame, words: int = WORDS) -> DataFrame:
-    """Those pairs (a, b) whose sets have a similarity of at least 0.8, by the exact product.
+def linked_pairs(pairs: DataFrame, texts: DataFrame, words: int = WORDS, percent: int = 80) -> DataFrame:
+    """Those pairs (a, b) whose sets have a similarity of at least ``percent``, by the exact product.
 
     ``texts`` has ``row``, ``n`` (size of the set) and ``text``.  Each text b is
     multiplied with the incidence rows of all texts a beside it in one step.
     """
     ship_package(pairs.sparkSession)
     side = lambda s: texts.select(F.col("row").alias(s), F.col("n").alias(f"n_{s}"), F.col("text").alias(f"text_{s}"))
-    near = 5 * F.least("n_a", "n_b") >= 4 * F.greatest("n_a", "n_b")
+    near = 100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
     beside = pairs.join(side("a"), "a").join(side("b"), "b").where(near).select("a", "b", "text_a", "text_b")
 
     def multiply(batches):
@@ -152,7 +152,7 @@ def linked_pairs(pairs: DataFrame, texts: DataFrame, words: int = WORDS) -> Data
                     entries = np.concatenate(rows)
                     place = np.minimum(np.searchsorted(columns, entries), len(columns) - 1)
                     shared = np.add.reduceat((columns[place] == entries).astype(np.int64), np.cumsum(sizes) - sizes)
-                    linked.append(9 * shared >= 4 * (sizes + len(columns)))
+                    linked.append((100 + percent) * shared >= percent * (sizes + len(columns)))
                 yield batch.select([0, 1]).filter(pa.array(np.concatenate(linked)))
 
     return beside.mapInArrow(multiply, "a long, b long")
