@@ -110,7 +110,7 @@ def _best_of_cell(same_label: bool, wanted: int):
         if not len(windows) or not len(rows):
             return pa.table({"request": pa.array([], pa.int64()), "id": pa.array([], pa.int64()), "score": pa.array([], pa.int64())})
         numbers = lambda table, name: table.column(name).to_numpy()
-        width = max(pc.max(pc.list_value_length(t.column("vector"))).as_py() for t in (windows, rows))
+        width = max(1, *(pc.max(pc.list_value_length(t.column("vector"))).as_py() for t in (windows, rows)))
         # The windows of one anchor share its vector.
         _, first, anchor = np.unique(numbers(windows, "row"), return_index=True, return_inverse=True)
         lowest, top = numbers(windows, "lowest"), numbers(windows, "top")
