@@ -50,10 +50,9 @@ def test_groups_match_plain_comparison(spark):
     assert nd.group_near_duplicates(frame.limit(0)).count() == 0
 
 
-def test_large_band_in_cells(spark, monkeypatch):
-    """Many families that agree on bands but not all with the leading rows."""
+def test_large_family_in_cells(spark, monkeypatch):
+    """Copies of one text of which many are too unlike the leading one."""
     monkeypatch.setattr(nd, "CELL_ROWS", 7)
-    monkeypatch.setattr(nd, "LEADERS", 1)
     rnd = random.Random(6)
     base = " ".join(rnd.choice(WORDS) for _ in range(80))
     docs = [(i, edited(rnd, base, rnd.randint(1, 3))) for i in range(120)]

@@ -43,6 +43,8 @@ def annotate(df: DataFrame, text_col: str, make: Callable[[], Annotator],
                 arrays = [part.column(i) for i in range(len(kept))]
                 arrays += [pa.array(columns[f.name], type=t) for f, t in zip(fields, types)]
                 yield pa.RecordBatch.from_arrays(arrays, names=schema.names)
+        # Workers are used again: what this task took would stay with them.
+        pa.default_memory_pool().release_unused()
 
     source = df.select(*[F.col(f"`{c}`") for c in kept],
                        F.col(f"`{text_col}`").cast("string").alias("__text"))

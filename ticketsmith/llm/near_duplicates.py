@@ -9,8 +9,10 @@ bits that are left count the values that differ.  At high similarities this
 is a close estimate from 256 bytes, and pairs that can't be similar enough are
 dropped before their texts are read.  All others are compared by their whole sets.
 
-Documents in a band are first compared with a few leading ones, not with each
-other.  Only those left in different components are compared across them.
+Documents in a band are first compared with one leading document, not with each
+other: the one that shares its bands with most others, which lies in the middle
+of its family.  Only documents left in different components are compared across
+them, in cells of bounded size, and a cell returns no more links than connect its components.
 """
 
 from __future__ import annotations
@@ -18,13 +20,15 @@ from __future__ import annotations
 import hashlib
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..shipping import ship_package
 from .batches import annotate, write_stage
 from .components import connected_components
-from .ngram_join import WORDS, Incidence, linked_pairs
+from .ngram_join import WORDS, Incidence, linked_pairs, links_of_cells
 
 PERCENT = 85
 BANDS, BAND_VALUES = 32, 4
@@ -33,8 +37,8 @@ RANGES, BITS = 512, 2048
 """MinHash values that are folded into a bitmap, and its size."""
 CHANCE = 1e-9
 """Chance at most that the bitmap drops a pair at the lowest similarity."""
-LEADERS = 4
-CELL_ROWS = 2_000
+CELL_ROWS = 1_000
+"""Rows on each side of a cell."""
 _COLUMNS_AT_ONCE = 2_048
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -117,28 +121,56 @@ def _side(rows: DataFrame, name: str) -> DataFrame:
     return rows.select(F.col("row").alias(name), F.col("n").alias(f"n_{name}"), F.col("sketch").alias(f"sketch_{name}"))
 
 
-def _pairs_across(members: DataFrame, signs: DataFrame, percent: int) -> DataFrame:
-    """Likely pairs (a, b) from different components that agree on a band.
+def possible_partners(sketches: np.ndarray, sizes: np.ndarray, components: np.ndarray, bounds: np.ndarray,
+                      percent: int = PERCENT) -> np.ndarray:
+    """Which rows have a row of another component that sizes and bitmaps (see :func:`widest_differences`) allow to be similar enough."""
+    signs = 1 - 2 * np.unpackbits(sketches.view(np.uint8), axis=1).astype(np.float32)
+    values = np.minimum(RANGES, -(-100 * sizes // percent))
+    found = np.zeros(len(sizes), bool)
+    for start in range(0, len(sizes), 256):
+        part = slice(start, start + 256)
+        differing = (BITS - signs[part] @ signs.T) / 2
+        smaller = np.minimum(sizes[part, None], sizes)
+        near = ((100 * smaller >= percent * np.maximum(sizes[part, None], sizes)) & (components[part, None] != components)
+                & (differing <= bounds[np.minimum(values[part, None], values)]))
+        found[part] = near.any(axis=1)
+    return found
 
-    In each band the largest component is not compared with itself, and a large
-    band is dealt into cells.
+
+def _links_across(shared: DataFrame, state: DataFrame, signs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links between components among documents that agree on a band.
+
+    The bands of one leading document are one family.  Its largest component
+    is not compared with itself: all other rows meet all rows, in cells.
     """
-    sizes = members.groupBy("band", "component").agg(F.count("*").alias("n"))
-    mixed = (sizes.groupBy("band").agg(F.max_by("component", F.struct("n", "component")).alias("main"),
-                                       F.sum("n").alias("rows"), F.max("n").alias("most"))
-             .where("rows > most").withColumn("down", F.ceil(F.col("rows") / CELL_ROWS).cast("int"))
-             .withColumn("across", F.ceil((F.col("rows") - F.col("most")) / CELL_ROWS).cast("int")))
-    inside = members.join(mixed, "band").join(signs, "row")
+    named = (shared.join(state, shared["row"] == state["node"], "left")
+             .select("band", F.col("leader").alias("family"), "row", F.coalesce("component", "row").alias("component")))
+    mixed = named.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
+    members = write_stage(named.join(mixed.select("band"), "band").select("family", "row", "component").distinct(), "open-bands")
+    sizes = members.groupBy("family", "component").agg(F.count("*").alias("n"))
+    families = (sizes.groupBy("family").agg(F.max_by("component", F.struct("n", "component")).alias("main"),
+                                            F.sum("n").alias("rows"), F.max("n").alias("most"))
+                .select("family", "main", F.ceil(F.col("rows") / CELL_ROWS).cast("int").alias("down"),
+                        F.ceil((F.col("rows") - F.col("most")) / CELL_ROWS).cast("int").alias("across")))
+    inside = members.join(families, "family")
     deal = lambda n: F.pmod(F.xxhash64("row"), F.col(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
-    one = lambda name, i, j: (inside.withColumn("i", i).withColumn("j", j)
-                              .select("band", "i", "j", F.col("row").alias(name), F.col("component").alias(f"of_{name}"),
-                                      F.col("main").alias(f"main_{name}"), F.col("n").alias(f"n_{name}"),
-                                      F.col("sketch").alias(f"sketch_{name}")))
-    minor = one("a", deal("across"), every("down")).where("of_a != main_a")
-    return (minor.join(one("b", every("across"), deal("down")), ["band", "i", "j"])
-            .where((F.col("of_a") != F.col("of_b")) & ((F.col("of_b") == F.col("main_b")) | (F.col("a") < F.col("b"))))
-            .where(_alike(percent)).select("a", "b").distinct())
+    cell = ["family", "i", "j"]
+    minor = inside.where("component != main").withColumn("i", deal("across")).withColumn("j", every("down"))
+    whole = inside.withColumn("j", deal("down")).withColumn("i", every("across"))
+    placed = minor.select(*cell, "row", "component").union(whole.select(*cell, "row", "component")).distinct()
+    ship_package(shared.sparkSession)
+    bounds = np.array(widest_differences(percent))
+
+    def with_partners(table):
+        sketches = table.column("sketch").combine_chunks().flatten().to_numpy().reshape(table.num_rows, -1)
+        numbers = lambda name: table.column(name).to_numpy()
+        keep = possible_partners(sketches, numbers("n"), numbers("component"), bounds, percent)
+        return table.select([*cell, "row", "component"]).filter(pa.array(keep))
+
+    likely = (placed.join(signs, "row").groupBy(*cell)
+              .applyInArrow(with_partners, "family long, i int, j int, row long, component long"))
+    return links_of_cells(write_stage(likely, "likely-partners"), texts, cell, words, percent)
 
 
 def group_near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", percent: int = PERCENT,
@@ -163,19 +195,16 @@ def group_near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col:
     signs = rows.select("row", F.col("n_shingles").alias("n"), "sketch")
     texts = rows.select("row", F.col("n_shingles").alias("n"), "text")
     postings = rows.select("row", "bands").join(sets.select("row"), "row", "left_semi").select(F.explode("bands").alias("band"), "row")
-    # Bands of one family have the same members; with several orders their leaders differ.
-    order = F.xxhash64("row", F.pmod("band", F.lit(LEADERS)))
-    leaders = (postings.groupBy("band").agg(F.min_by("row", order).alias("leader"), F.count("*").alias("rows"))
-               .where("rows > 1").drop("rows"))
-    shared = write_stage(postings.join(leaders, "band"), "bands")
+    held = postings.groupBy("band").agg(F.count("*").alias("rows")).where("rows > 1")
+    shared = write_stage(postings.join(held, "band"), "bands")
+    central = shared.groupBy("row").agg(F.sum("rows").alias("central"))
+    leaders = (shared.select("band", "row").join(central, "row").groupBy("band")
+               .agg(F.max_by("row", F.struct("central", "row")).alias("leader")))
+    shared = write_stage(shared.select("band", "row").join(leaders, "band"), "led-bands")
     near = (shared.where("row != leader").select(F.col("row").alias("a"), F.col("leader").alias("b")).distinct()
             .join(_side(signs, "a"), "a").join(_side(signs, "b"), "b").where(_alike(percent)).select("a", "b"))
     first = write_stage(linked_pairs(near, texts, words, percent), "links")
-    state = connected_components(first)
-    members = (shared.join(state, shared["row"] == state["node"], "left")
-               .select("band", "row", F.coalesce("component", "row").alias("component")))
-    more = write_stage(linked_pairs(_pairs_across(members, signs.select("row", F.col("n"), "sketch"), percent),
-                                    texts, words, percent), "links")
+    more = write_stage(_links_across(shared, connected_components(first), signs, texts, words, percent), "links")
     state = connected_components(first.union(more))
     named = (sets.join(state, sets["row"] == state["node"], "left")
              .select("digest", "least_id", F.coalesce("component", "row").alias("component")))

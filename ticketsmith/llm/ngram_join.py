@@ -37,14 +37,14 @@ WORDS = 5
 RANGES = 40
 AGREEING = 3
 """Ranges that linked large sets agree on, at least; fourteen are usual at the lowest similarity."""
-TILE = 200_000
-"""N-grams of all rows on one side of a tile."""
+TILE, TILE_ROWS = 200_000, 1_500
+"""N-grams and rows on one side of a tile, at most."""
 COMMON = 32
 """Columns with more rows than this in a tile are multiplied as dense ones."""
 SMALL = 40
 """Sets up to this size are blocked by single columns."""
 _GROWTH = 1.5
-_REMEMBERED = 400_000
+_REMEMBERED = 60_000
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _ODD = np.array([0xBF58476D1CE4E5B9, 0x94D049BB133111EB, 0xD6E8FEB86659FD93, 0xFF51AFD7ED558CCD, 0xC4CEB9FE1A85EC53],
@@ -154,6 +154,7 @@ def linked_pairs(pairs: DataFrame, texts: DataFrame, words: int = WORDS, percent
                     shared = np.add.reduceat((columns[place] == entries).astype(np.int64), np.cumsum(sizes) - sizes)
                     linked.append((100 + percent) * shared >= percent * (sizes + len(columns)))
                 yield batch.select([0, 1]).filter(pa.array(np.concatenate(linked)))
+        pa.default_memory_pool().release_unused()
 
     return beside.mapInArrow(multiply, "a long, b long")
 
@@ -184,11 +185,12 @@ def _overlaps(rows: list[np.ndarray]) -> np.ndarray:
     return np.maximum(total, total.T)
 
 
-def connecting_links(rows: list[np.ndarray], names: np.ndarray, components: np.ndarray) -> list[tuple[int, int]]:
+def connecting_links(rows: list[np.ndarray], names: np.ndarray, components: np.ndarray,
+                     percent: int = 80) -> list[tuple[int, int]]:
     """Links between rows of different components, as few as connect what is linked."""
-    sizes = np.array([len(r) for r in rows])
-    linked = np.triu(9 * _overlaps(rows) >= 4 * (sizes[:, None] + sizes), 1)
-    a, b = np.nonzero(linked & (components[:, None] != components))
+    if not rows:
+        return []
+    sizes, shared = np.array([len(r) for r in rows], np.float32), _overlaps(rows)
     leader: dict[int, int] = {}
 
     def top(x: int) -> int:
@@ -197,14 +199,36 @@ def connecting_links(rows: list[np.ndarray], names: np.ndarray, components: np.n
             x = up
         return x
     links = []
-    for i, j in zip(a.tolist(), b.tolist()):
-        one, other = top(int(components[i])), top(int(components[j]))
-        if one != other:
-            leader[one] = other
-            links.append((int(names[i]), int(names[j])))
+    for i in range(len(rows)):
+        linked = (100 + percent) * shared[i, i + 1:] >= percent * (sizes[i] + sizes[i + 1:])
+        others = i + 1 + np.flatnonzero(linked & (components[i + 1:] != components[i]))
+        # One row of each other component is enough.
+        for j in others[np.unique(components[others], return_index=True)[1]].tolist():
+            one, other = top(int(components[i])), top(int(components[j]))
+            if one != other:
+                leader[one] = other
+                links.append((int(names[i]), int(names[j])))
     return links
 
 
+def links_of_cells(placed: DataFrame, texts: DataFrame, cell: list[str], words: int, percent: int = 80) -> DataFrame:
+    """Connecting links among the rows of each cell, from their whole texts.
+
+    ``placed`` has the columns ``cell``, ``row`` and ``component``, ``texts`` has ``row`` and ``text``.
+    """
+    ship_package(placed.sparkSession)
+
+    def multiply(table):
+        import pyarrow as pa
+
+        incidence = Incidence(words)
+        rows = [incidence(t.as_py()) for t in table.column("text")]
+        links = connecting_links(rows, table.column("row").to_numpy(), table.column("component").to_numpy(), percent)
+        return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+
+    return placed.join(texts.select("row", "text"), "row").groupBy(*cell).applyInArrow(multiply, "a long, b long")
+
+
 def _links_between(shared: DataFrame, state: DataFrame, texts: DataFrame, words: int) -> DataFrame:
     """Links between components among rows that have a leading row and enough blocks in common."""
     named = (shared.join(state, shared["row"] == state["node"], "left")
@@ -218,23 +242,14 @@ def _links_between(shared: DataFrame, state: DataFrame, texts: DataFrame, words:
         named = write_stage(inside.join(enough.select("row"), "row", "left_semi"), "open-blocks")
     members = named.select("family", "row", "n", "component").distinct()
     tiles = (members.groupBy("family").agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                                           F.ceil(F.sum("n") / TILE).cast("int").alias("tiles"))
+                                           F.ceil(F.greatest(F.sum("n") / TILE, F.count("*") / TILE_ROWS)).cast("int").alias("tiles"))
              .where("low != high").select("family", "tiles"))
     own = F.pmod(F.xxhash64("row"), F.col("tiles")).cast("int")
     placed = (members.join(tiles, "family").withColumn("own", own)
               .select("family", "row", "component", "own", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("other"))
               .select("family", "row", "component", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")))
 
-    def multiply(table):
-        import pyarrow as pa
-
-        incidence = Incidence(words)
-        rows = [incidence(t.as_py()) for t in table.column("text")]
-        links = connecting_links(rows, table.column("row").to_numpy(), table.column("component").to_numpy())
-        return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
-
-    return (placed.join(texts.select("row", "text"), "row").groupBy("family", "i", "j")
-            .applyInArrow(multiply, "a long, b long"))
+    return links_of_cells(placed, texts, ["family", "i", "j"], words)
 
 
 def join_similar(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", words: int = WORDS,
