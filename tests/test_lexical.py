@@ -16,11 +16,18 @@ def _small_corpus(spark):
     return D.with_tokens(df)
 
 
+def _stored_top_k(chunks, questions, stats, totals, k):
+    """The search of stored postings."""
+    numbered = chunks.withColumn("passage_no", F.monotonically_increasing_id())
+    hits = L.stored_hits(L.postings(numbered, stats, totals), questions)
+    return L.fill_to_k(hits, chunks, questions, totals.idf_floor < 0, k)
+
+
 def _top3(spark, question, blocked=False):
     chunks = _small_corpus(spark)
     stats, totals = L.term_statistics(chunks)
     qs = spark.createDataFrame([(1, question)], "query_id long, question string")
-    fn = L.bm25_top_k_blocked if blocked else L.bm25_top_k
+    fn = L.bm25_top_k_blocked if blocked else _stored_top_k
     rows = fn(chunks, qs, stats, totals, 3).orderBy("rank").collect()
     return [(r.chunk_id, r.bm25_score) for r in rows]
 
@@ -45,7 +52,7 @@ def test_negative_idf_floor_pads_with_zero_chunks(spark):
     toks = [brute.tokenize(t) for t in texts]
     scores = brute.bm25_scores(toks, ["x"])
     want = [f"c{i}" for i in brute.top_k(scores, list(range(4)), 2)]
-    for fn in (L.bm25_top_k, L.bm25_top_k_blocked):
+    for fn in (_stored_top_k, L.bm25_top_k_blocked):
         got = [r.chunk_id for r in fn(chunks, qs, stats, totals, 2).orderBy("rank").collect()]
         assert got == want
 

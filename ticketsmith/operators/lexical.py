@@ -98,20 +98,36 @@ def _pad_array(chunks: DataFrame, size: int):
         "array<struct<chunk_id:string,ticket_id:string,chunk_idx:int>>"), len(head)
 
 
-def bm25_top_k(chunks: DataFrame, questions: DataFrame, stats: DataFrame, totals: CorpusTotals,
-               k: int = 10) -> DataFrame:
-    """Top-k passages per question by BM25, ties by corpus order.
+def postings(passages: DataFrame, terms: DataFrame, totals: CorpusTotals) -> DataFrame:
+    """What one mention of a term in a question adds to each passage's score, for every term and passage."""
+    keys = ["passage_no", "chunk_id", "ticket_id", "chunk_idx", "n_tokens"]
+    counted = (passages.select(*keys, F.explode("tokens").alias("term")).groupBy(*keys, "term")
+               .agg(F.count(F.lit(1)).cast("double").alias("tf")))
+    norm = F.lit(K1) * (F.lit(1 - B) + F.lit(B) * F.col("n_tokens") / F.lit(totals.mean_len or 1.0))
+    weight = F.col("idf") * F.col("tf") * F.lit(K1 + 1) / (F.col("tf") + norm)
+    return counted.join(terms.select("term", "idf"), "term").select("term", *keys[:-1], weight.alias("weight"))
+
+
+def stored_hits(stored: DataFrame, questions: DataFrame) -> DataFrame:
+    """BM25 score of every question and passage that share a term, from stored postings of the terms asked."""
+    asked = (questions.select("query_id", F.explode(tokenize("question")).alias("term"))
+             .groupBy("query_id", "term").agg(F.count(F.lit(1)).alias("qtf")))
+    keys = ["query_id", "passage_no", "chunk_id", "ticket_id", "chunk_idx"]
+    return (stored.join(asked, "term").groupBy(*keys).agg(F.round(F.sum(F.col("qtf") * F.col("weight")), 6).alias("bm25_score"))
+            .drop("passage_no"))
+
+
+def fill_to_k(hits: DataFrame, chunks: DataFrame, questions: DataFrame, below_zero: bool, k: int = 10) -> DataFrame:
+    """Top-k passages per question, ties by corpus order.
 
     Every passage is conceptually scored; passages sharing no term score 0, so
     a question with fewer than k positive matches is padded with the first
-    passages in corpus order.  With a non-negative IDF floor the first k
+    passages in corpus order.  Unless scores can lie ``below_zero``, the first k
     passages are enough padding; otherwise the padding prefix grows until
     every question has k zero-score candidates or the corpus is exhausted.
 
     Output: query_id, rank, chunk_id, ticket_id, chunk_idx, bm25_score.
     """
-    qterms = question_terms(questions, stats)
-    hits = bm25_hits(chunks, qterms, totals)
     order = [F.col("bm25_score").desc(), *corpus_order()]
     top_hits = rank_within(hits, "query_id", order, k).drop("rank")
     qids = questions.select("query_id").distinct()
@@ -120,7 +136,7 @@ def bm25_top_k(chunks: DataFrame, questions: DataFrame, stats: DataFrame, totals
         pads, got = _pad_array(chunks, size)
         padded = qids.select("query_id", F.explode(pads).alias("p")).select(
             "query_id", "p.chunk_id", "p.ticket_id", "p.chunk_idx", F.lit(0.0).alias("bm25_score"))
-        if totals.idf_floor >= 0 or got < size:
+        if not below_zero or got < size:
             break
         # Negative IDF floor: matched passages may score below zero, so padding
         # must skip passages with a non-zero score for that question.
@@ -130,7 +146,7 @@ def bm25_top_k(chunks: DataFrame, questions: DataFrame, stats: DataFrame, totals
         if shortfall == 0:
             break
         size *= 4
-    if totals.idf_floor < 0:
+    if below_zero:
         nonzero = hits.where(F.col("bm25_score") != 0).select("query_id", "chunk_id")
         padded = padded.join(nonzero, ["query_id", "chunk_id"], "left_anti")
     candidates = top_hits.unionByName(padded)

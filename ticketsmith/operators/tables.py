@@ -1,14 +1,17 @@
 """Bronze, Silver and Gold table operations.
 
-Without a transactional table format, tables are folders of immutable
-versions: every write creates a new version folder and readers pick the
-newest committed one, so a path being read is never overwritten.  On a table
+Without a transactional table format, tables are immutable folders: every
+write creates a new one and readers pick the newest published one, so a path
+being read is never overwritten.  On a table
 format with MERGE support the same upsert can run as ``mergeInto``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import json
+import uuid
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -85,8 +88,20 @@ def _committed(spark: SparkSession, path: str) -> bool:
     return storage.exists(spark, f"{path}/_SUCCESS")
 
 
+def write_counted(df: DataFrame, path: str, mode: str = "errorifexists") -> int:
+    """Write a Parquet folder and return its number of rows, counted while writing."""
+    seen = Observation()
+    df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode(mode).parquet(path)
+    return seen.get.get("rows", 0)
+
+
 class VersionedTable:
-    """A table stored as immutable version folders ``v=<n>`` under one path."""
+    """A table of immutable folders; a small file for each published version names its folder.
+
+    ``stage`` writes a candidate that no reader sees, ``publish`` makes it the
+    next version.  The same small file lists the batches that the version
+    holds, so data and list can't disagree.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
         self.spark = spark
@@ -94,36 +109,51 @@ class VersionedTable:
         self.schema = schema
 
     def versions(self) -> list[int]:
-        out = []
-        for name in storage.list_names(self.spark, self.path):
-            if name.startswith("v=") and name[2:].isdigit() and _committed(self.spark, f"{self.path}/{name}"):
-                out.append(int(name[2:]))
-        return sorted(out)
+        return sorted(int(n) for n in storage.list_names(self.spark, f"{self.path}/published") if n.isdigit())
 
     def exists(self) -> bool:
         return bool(self.versions())
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The newest committed version (or a given one), read by path."""
+    def _published(self, version: int | None) -> dict:
         versions = self.versions()
         if not versions:
-            raise FileNotFoundError(f"no committed version under {self.path}")
-        v = versions[-1] if version is None else version
-        return self.spark.read.schema(self.schema).parquet(f"{self.path}/v={v}")
+            raise FileNotFoundError(f"no published version under {self.path}")
+        number = versions[-1] if version is None else version
+        return json.loads(storage.read_small_text(self.spark, f"{self.path}/published/{number}"))
 
-    def write(self, df: DataFrame) -> int:
-        """Commit ``df`` as the next version; returns its number."""
+    def batches(self) -> list[str]:
+        """The batches merged into the newest version."""
+        return self._published(None)["batches"] if self.exists() else []
+
+    def read(self, version: int | None = None) -> DataFrame:
+        """The newest version (or a given one), read by path."""
+        return self.read_staged(self._published(version)["folder"])
+
+    def read_staged(self, folder: str) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(f"{self.path}/{folder}")
+
+    def stage(self, df: DataFrame) -> tuple[str, int]:
+        """Write ``df`` to a new folder; returns its name and number of rows."""
         _check_schema(df, self.schema)
-        nxt = (self.versions() or [0])[-1] + 1
-        df.select(*[F.col(f.name) for f in self.schema.fields]).write.mode("overwrite").parquet(f"{self.path}/v={nxt}")
-        return nxt
+        folder = f"data-{uuid.uuid4().hex[:12]}"
+        return folder, write_counted(df.select(*self.schema.fieldNames()), f"{self.path}/{folder}")
+
+    def publish(self, folder: str, batches: list[str] | None = None) -> int:
+        """Make a staged folder the next version; without ``batches`` it holds those of the last one."""
+        record = {"folder": folder, "batches": self.batches() if batches is None else batches}
+        number = (self.versions() or [0])[-1] + 1
+        storage.write_small_text(self.spark, f"{self.path}/published/{number}", json.dumps(record))
+        return number
+
+    def write(self, df: DataFrame) -> int:
+        """Publish ``df`` as the next version; returns its number."""
+        return self.publish(self.stage(df)[0])
 
     def upsert(self, source: DataFrame, key: str = "ticket_id") -> int:
         """Create the table from ``source`` when absent, else merge it in as a new version."""
         if not self.exists():
             return self.write(source)
-        merged = merge_by_key(self.read(), source, key, [f.name for f in self.schema.fields])
-        return self.write(merged)
+        return self.write(merge_by_key(self.read(), source, key, self.schema.fieldNames()))
 
 
 def _check_schema(df: DataFrame, schema: T.StructType) -> None:
@@ -150,14 +180,13 @@ class AppendOnceTable:
         return sorted(n.split("=", 1)[1] for n in storage.list_names(self.spark, self.path)
                       if n.startswith("batch_id=") and _committed(self.spark, f"{self.path}/{n}"))
 
-    def append(self, batch: DataFrame, batch_id: str) -> bool:
-        """Append a batch once; returns False when the id was already appended."""
+    def append(self, batch: DataFrame, batch_id: str) -> int:
+        """Append a batch once; returns the rows appended, none when the id was already there."""
         _check_schema(batch, self.schema)
         if batch_id in self.batch_ids():
-            return False
-        ordered = batch.select(*[F.col(f.name) for f in self.schema.fields])
-        ordered.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
-        return True
+            return 0
+        # An earlier run may have left an unfinished folder.
+        return write_counted(batch.select(*self.schema.fieldNames()), f"{self.path}/batch_id={batch_id}", "overwrite")
 
     def read(self, batch_ids: list[str] | None = None) -> DataFrame:
         ids = self.batch_ids() if batch_ids is None else batch_ids

@@ -1,30 +1,30 @@
 """Exact inner-product top-k search of question vectors against passage vectors.
 
-Question vectors are shipped to every task in bounded blocks (size-checked
-broadcast); each passage partition is scanned once per block with a blocked
-matrix multiply in ``mapInArrow``, keeping a running top-k per question.  Each
-task therefore emits at most k rows per question, and the final per-question
-ranking shuffles only those.  Passage partitions are sorted locally by
-(ticket_id, chunk_idx) so ties resolve in corpus order inside a task; the
-final ranking applies the same order across tasks.
+Questions and passages are dealt into blocks of bounded size, and each block of
+questions meets each block of passages in one matrix product.  Such a cell
+returns at most k passages per question, and the final per-question ranking
+shuffles only those.  Passages of a cell are sorted by (ticket_id, chunk_idx),
+so ties resolve in corpus order; the final ranking applies the same order.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..shipping import ship_package
 from .ranking import corpus_order, rank_within
 
-# Bytes of question vectors shipped to tasks at once (float64 values).
-MAX_QUESTION_BLOCK_BYTES = 64 << 20
+QUESTIONS_PER_BLOCK = 8_192
+PASSAGES_PER_BLOCK = 32_768
 # Score-matrix cells (questions x passages) handled per numpy step.
 _CELLS_PER_STEP = 4_000_000
 
 HIT_SCHEMA = "query_id bigint, chunk_id string, ticket_id string, chunk_idx int, vector_score double"
+_NO_HITS = pa.table({"query_id": pa.array([], pa.int64()), "chunk_id": pa.array([], pa.string()), "ticket_id": pa.array([], pa.string()),
+                     "chunk_idx": pa.array([], pa.int32()), "vector_score": pa.array([], pa.float64())})
 
 
 def _vectors(arr: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -55,95 +55,42 @@ def _merge_top_k(best_s, best_p, scores, first_pos, k):
     return np.take_along_axis(cand_s, cols, 1), np.take_along_axis(cand_p, cols, 1)
 
 
-def _search_partition(q_ids: np.ndarray, q_mat: np.ndarray, k: int):
-    """mapInArrow function: local top-k of one passage partition for one question block."""
-    dim = q_mat.shape[1]
-
-    def run(batches):
-        nq = len(q_ids)
-        best_s = np.full((nq, k), -np.inf)
-        best_p = np.full((nq, k), -1, dtype=np.int64)
-        kept_ids, kept_tickets, kept_idx = [], [], []
-        pos = 0
-        step = max(1, _CELLS_PER_STEP // max(nq, 1))
-        for batch in batches:
-            if batch.num_rows == 0:
-                continue
-            lengths, flat = _vectors(batch.column("embedding"))
-            ok = lengths == dim
-            offsets = np.concatenate([[0], np.cumsum(lengths)])
-            rows = np.nonzero(ok)[0]
-            if len(rows) == 0:
-                continue
-            mat = np.stack([flat[offsets[r]:offsets[r] + dim] for r in rows]) if not ok.all() \
-                else flat.reshape(-1, dim)
-            kept_ids.append(batch.column("chunk_id").take(pa.array(rows)).to_pylist())
-            kept_tickets.append(batch.column("ticket_id").take(pa.array(rows)).to_pylist())
-            kept_idx.append(batch.column("chunk_idx").take(pa.array(rows)).to_pylist())
+def _best_of_cell(k: int):
+    """Function of a block of questions and a block of passages: the best k passages of each question."""
+    def search(questions: pa.Table, passages: pa.Table) -> pa.Table:
+        passages = passages.sort_by([(c, "ascending") for c in ("ticket_id", "chunk_idx", "chunk_id")])
+        (q_lengths, q_flat), (p_lengths, p_flat) = _vectors(questions.column("embedding")), _vectors(passages.column("embedding"))
+        found = []
+        for dim in np.unique(q_lengths[q_lengths > 0]):
+            asked, rows = np.flatnonzero(q_lengths == dim), np.flatnonzero(p_lengths == dim)
+            mat = q_flat[np.repeat(q_lengths == dim, q_lengths)].reshape(-1, dim)
+            stored = p_flat[np.repeat(p_lengths == dim, p_lengths)].reshape(-1, dim)
+            best_s, best_p = np.full((len(asked), k), -np.inf), np.full((len(asked), k), -1)
+            step = max(1, _CELLS_PER_STEP // len(asked))
             for lo in range(0, len(rows), step):
-                block = mat[lo:lo + step]
-                scores = np.round(q_mat @ block.T, 6)
-                best_s, best_p = _merge_top_k(best_s, best_p, scores, pos + lo, k)
-            pos += len(rows)
-        if pos == 0:
-            return
-        ids = [x for part in kept_ids for x in part]
-        tickets = [x for part in kept_tickets for x in part]
-        idxs = [x for part in kept_idx for x in part]
-        valid = np.isfinite(best_s) & (best_p >= 0)
-        qi, slot = np.nonzero(valid)
-        p = best_p[qi, slot]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(q_ids[qi], pa.int64()),
-             pa.array([ids[i] for i in p], pa.string()),
-             pa.array([tickets[i] for i in p], pa.string()),
-             pa.array([idxs[i] for i in p], pa.int32()),
-             pa.array(best_s[qi, slot], pa.float64())],
-            names=["query_id", "chunk_id", "ticket_id", "chunk_idx", "vector_score"])
-
-    return run
-
-
-def _question_blocks(questions: DataFrame, max_block_bytes: int):
-    """Collect question vectors block by block; each block is bounded in bytes."""
-    stats = questions.agg(F.count(F.lit(1)).alias("n"),
-                          F.max(F.size("embedding")).alias("dim")).first()
-    n, dim = int(stats["n"]), int(stats["dim"] or 0)
-    if n == 0:
-        return
-    per_block = max(1, max_block_bytes // max(8 * dim, 1))
-    blocks = -(-n // per_block)
-    keyed = questions.select("query_id", "embedding",
-                             F.pmod(F.xxhash64("query_id"), F.lit(blocks)).alias("_block"))
-    for b in range(blocks):
-        part = keyed.where(F.col("_block") == b).select("query_id", "embedding").toArrow()
-        if part.num_rows == 0:
-            continue
-        lengths, flat = _vectors(part.column("embedding"))
-        ids = part.column("query_id").to_numpy()
-        for d in np.unique(lengths):
-            sel = np.nonzero(lengths == d)[0]
-            offsets = np.concatenate([[0], np.cumsum(lengths)])
-            mat = np.stack([flat[offsets[i]:offsets[i] + d] for i in sel]) if d > 0 else None
-            if mat is not None:
-                yield ids[sel], mat
-
-
-def vector_candidates(passages: DataFrame, questions: DataFrame, k: int = 10,
-                      max_block_bytes: int = MAX_QUESTION_BLOCK_BYTES) -> DataFrame:
-    """Per-task top-k candidates (at most k per question per task); not yet globally ranked."""
+                best_s, best_p = _merge_top_k(best_s, best_p, np.round(mat @ stored[lo:lo + step].T, 6), lo, k)
+            q, slot = np.nonzero(np.isfinite(best_s) & (best_p >= 0))
+            hits = passages.select(["chunk_id", "ticket_id", "chunk_idx"]).take(pa.array(rows[best_p[q, slot]]))
+            found.append(hits.add_column(0, "query_id", questions.column("query_id").take(pa.array(asked[q])))
+                         .append_column("vector_score", pa.array(best_s[q, slot], pa.float64())))
+        return pa.concat_tables(found) if found else _NO_HITS
+    return search
+
+
+def vector_candidates(passages: DataFrame, questions: DataFrame, k: int = 10) -> DataFrame:
+    """At most k passages for each question and block of passages; not yet ranked over all blocks."""
     spark = passages.sparkSession
     ship_package(spark)
-    ordered = (passages.select("chunk_id", "ticket_id", "chunk_idx", "embedding")
-                       .sortWithinPartitions("ticket_id", "chunk_idx", "chunk_id"))
-    parts = [ordered.mapInArrow(_search_partition(ids, mat, k), HIT_SCHEMA)
-             for ids, mat in _question_blocks(questions, max_block_bytes)]
-    if not parts:
-        return spark.createDataFrame([], HIT_SCHEMA)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    parallel = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    across = max(1, -(-questions.count() // QUESTIONS_PER_BLOCK))
+    down = max(parallel, -(-passages.count() // PASSAGES_PER_BLOCK))
+    deal = lambda c, n: F.pmod(F.xxhash64(c), F.lit(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    left = questions.select("query_id", "embedding", deal("query_id", across).alias("i"), every(down).alias("j"))
+    right = passages.select("chunk_id", "ticket_id", "chunk_idx", "embedding", deal("chunk_id", down).alias("j"),
+                            every(across).alias("i"))
+    cells = [frame.repartition(across * down, "i", "j").groupBy("i", "j") for frame in (left, right)]
+    return cells[0].cogroup(cells[1]).applyInArrow(_best_of_cell(k), HIT_SCHEMA)
 
 
 def vector_search(passages: DataFrame, questions: DataFrame, k: int = 10) -> DataFrame:

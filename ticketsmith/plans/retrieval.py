@@ -8,6 +8,8 @@ caller's embedding model output stored as tables.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +27,9 @@ from ..sources.tables import read_table
 CANDIDATES = 10
 FINAL = 5
 
+#: Adds ``rerank_score`` to candidates with ``question`` and ``text``: a cross-encoder or a judging model.
+Reranker = Callable[[DataFrame], DataFrame]
+
 
 def _silver(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "ticket_silver")
@@ -183,15 +188,18 @@ def attach_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _with_questions(df, spark, tables_dir):
-    return df.join(F.broadcast(questions(spark, tables_dir)), "query_id")
+    return df.join(questions(spark, tables_dir), "query_id")
 
 
-def _retrieved(spark, tables_dir, chunks=None):
-    chunks = chunks if chunks is not None else passages(spark, tables_dir)
-    cands = _with_questions(_attached(spark, tables_dir, chunks).withColumnRenamed("rank", "fused_rank"),
+def token_overlap(candidates: DataFrame) -> DataFrame:
+    """The reranker used without a model: token overlap of question and passage."""
+    return candidates.withColumn("rerank_score", U.stand_in_relevance("question", "text"))
+
+
+def _retrieved(spark, tables_dir, reranker: Reranker = token_overlap):
+    cands = _with_questions(_attached(spark, tables_dir, passages(spark, tables_dir)).withColumnRenamed("rank", "fused_rank"),
                             spark, tables_dir)
-    scored = cands.withColumn("rerank_score", U.stand_in_relevance("question", "text"))
-    return U.rerank(scored, "rerank_score", FINAL)
+    return U.rerank(reranker(cands), "rerank_score", FINAL)
 
 
 def rerank(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -199,9 +207,9 @@ def rerank(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _retrieved(spark, tables_dir).select("query_id", "rank", "chunk_id", "ticket_id", "rerank_score")
 
 
-def retrieve_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+def retrieve_passages(spark: SparkSession, tables_dir: str, reranker: Reranker = token_overlap) -> DataFrame:
     """Hybrid top 10 reranked to the five best passages per question."""
-    return _retrieved(spark, tables_dir).select(
+    return _retrieved(spark, tables_dir, reranker).select(
         "query_id", "rank", "chunk_id", "ticket_id", "text", "vector_score", "bm25_score",
         "rrf_score", "rerank_score")
 
@@ -223,10 +231,16 @@ def render_prompt(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def answer_questions(spark: SparkSession, tables_dir: str, generator_factory=M.ExtractiveGenerator,
-                     max_tokens: int = 400, timeout_s: float = 60.0) -> DataFrame:
+                     max_tokens: int = 400, timeout_s: float = 60.0, reranker: Reranker = token_overlap) -> DataFrame:
     """Answer every question from its retrieved passages with a language model."""
-    qs = questions(spark, tables_dir)
-    per_q = A.passages_per_question(_retrieved(spark, tables_dir), qs).join(qs, "query_id")
+    return answer_from(_retrieved(spark, tables_dir, reranker), questions(spark, tables_dir), generator_factory,
+                       max_tokens, timeout_s)
+
+
+def answer_from(retrieved: DataFrame, qs: DataFrame, generator_factory=M.ExtractiveGenerator,
+                max_tokens: int = 400, timeout_s: float = 60.0) -> DataFrame:
+    """Answer every question from passages that some search has retrieved for it."""
+    per_q = A.passages_per_question(retrieved, qs).join(qs, "query_id")
     prepared = per_q.select(
         "query_id", "question", A.context_text(F.col("_ranked")).alias("context"),
         A.sources_of(F.col("_ranked")).alias("sources"),

@@ -14,10 +14,12 @@ from ..operators import documents as D
 from ..operators import quality as Q
 from ..operators import tables as TB
 from ..operators.messages import valid_tickets, validate
-from ..schemas import BRONZE_SCHEMA, GOLD_FIELDS, GOLD_SCHEMA, LANDING_SCHEMA, TICKET_FIELDS, TICKET_SCHEMA
+from ..schemas import BRONZE_SCHEMA, GOLD_FIELDS, GOLD_SCHEMA, LANDING_SCHEMA, STAGES, TICKET_FIELDS, TICKET_SCHEMA
 from ..session import new_work_dir
 from ..sources.files import read_json_lines, write_json_lines
 from ..sources.tables import read_table
+from .index import build_index
+from .store import TicketStore
 
 # Batches split by message time for the two-batch jobs.
 BATCH_SPLIT = "2026-06-01 00:00:00"
@@ -128,64 +130,31 @@ def quality_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def refresh(spark: SparkSession, batch: DataFrame, batch_id: str, bronze: TB.AppendOnceTable,
-            silver: TB.VersionedTable, gold: TB.VersionedTable, export_dir: str, report_path: str,
-            gate: bool = True) -> dict:
-    """One refresh: Bronze append, candidate Silver, gate, then publish Silver, Gold and export.
-
-    Returns row counts per stage.  Raises QualityGateError (after writing the
-    report) when the candidate fails; Silver and Gold then stay as they were.
-    """
-    counts = {}
-    appended = bronze.append(batch.select(*BRONZE_SCHEMA.fieldNames()), batch_id)
-    new_rows = bronze.read([batch_id]) if appended else bronze.read([])
-    counts["bronze_ingest"] = new_rows.count() if appended else 0
-    source = TB.dedupe_by_key(TB.silver_cleanse(new_rows)).select(*TICKET_FIELDS)
-    candidate = TB.merge_by_key(silver.read(), source)
-    staged = f"{report_path}-candidate"
-    candidate.write.mode("overwrite").parquet(staged)
-    candidate = spark.read.schema(TICKET_SCHEMA).parquet(staged)
-    if gate:
-        Q.quality_gate(candidate, report_path)
-    silver.write(candidate)
-    counts["silver_merge"] = candidate.count()
-    merged_gold = TB.gold_upsert(gold.read(), candidate)
-    gold.write(merged_gold.select(*GOLD_FIELDS))
-    published = gold.read()
-    counts["gold_merge"] = published.count()
-    write_json_lines(published, export_dir, mode="overwrite")
-    return counts
-
-
-def _refresh_setup(spark: SparkSession, tables_dir: str, purpose: str):
-    work = new_work_dir(spark, purpose)
-    bronze = TB.AppendOnceTable(spark, f"{work}/bronze", BRONZE_SCHEMA)
-    silver = TB.VersionedTable(spark, f"{work}/silver", TICKET_SCHEMA)
-    gold = TB.VersionedTable(spark, f"{work}/gold", GOLD_SCHEMA)
-    current = silver_table(spark, tables_dir)
-    silver.write(current)
-    gold.write(gold_document_of(current))
-    return work, bronze, silver, gold
+def _store_with_batch(spark: SparkSession, tables_dir: str, purpose: str) -> tuple[TicketStore, int]:
+    """A store that starts from the given Silver, with the topic's valid messages in Bronze, and their number."""
+    store = TicketStore(spark, new_work_dir(spark, purpose))
+    store.start_from(silver_table(spark, tables_dir))
+    return store, store.bronze.append(valid_batch(spark, tables_dir).select(*BRONZE_SCHEMA.fieldNames()), "1")
 
 
 def refresh_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Refresh from the topic's valid messages; returns the quality report of the candidate."""
-    work, bronze, silver, gold = _refresh_setup(spark, tables_dir, "refresh")
-    report = f"{work}/quality-report"
+    """Refresh from the topic's valid messages; returns the quality report of the candidate.
+
+    If the gate fails, the merge raises and Silver and Gold stay as they were;
+    this entry point returns the written report either way.
+    """
+    store, _ = _store_with_batch(spark, tables_dir, "refresh")
     try:
-        refresh(spark, valid_batch(spark, tables_dir), "1", bronze, silver, gold, f"{work}/gold-export", report)
+        store.merge_silver()
+        store.merge_gold()
     except Q.QualityGateError:
         pass
-    return spark.read.parquet(report)
+    return spark.read.parquet(store.report)
 
 
 def stage_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rows written by each refresh stage (gate ignored) and passages indexed from Gold."""
-    work, bronze, silver, gold = _refresh_setup(spark, tables_dir, "stage-counts")
-    counts = refresh(spark, valid_batch(spark, tables_dir), "1", bronze, silver, gold,
-                     f"{work}/gold-export", f"{work}/quality-report", gate=False)
-    docs = D.spread_documents(gold.read().where(F.col("ticket_id").isNotNull()))
-    counts["vector_index_build"] = D.chunk_documents(docs).count()
-    rows = [(stage, int(counts[stage])) for stage in
-            ("bronze_ingest", "silver_merge", "gold_merge", "vector_index_build")]
-    return spark.createDataFrame(rows, "stage string, row_count bigint")
+    """Rows written by each refresh stage (gate ignored) and passages indexed, counted while writing."""
+    store, appended = _store_with_batch(spark, tables_dir, "stage-counts")
+    counts = {STAGES[1]: appended, STAGES[2]: store.merge_silver(gate=False), STAGES[3]: store.merge_gold(),
+              STAGES[4]: build_index(spark, store.gold.read(), store.index)}
+    return spark.createDataFrame(list(counts.items()), "stage string, row_count bigint")

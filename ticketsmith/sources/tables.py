@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..session import new_work_dir
+
 
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
@@ -15,6 +17,13 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write a result to a new folder of the shared storage and read it back, so that later steps don't repeat it."""
+    path = f"{new_work_dir(df.sparkSession, purpose)}/rows"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def read_parquet_with_position(spark: SparkSession, path: str, name: str = "line_no") -> DataFrame:
     """Read Parquet and add the 0-based row position across its files.
 
