@@ -63,3 +63,18 @@ def render_prompt(contexts: DataFrame, questions: DataFrame,
     """(query_id, prompt) for every question."""
     joined = questions.select("query_id", "question").join(contexts, "query_id", "left")
     return joined.select("query_id", prompt_text(F.col("context"), F.col("question"), instructions).alias("prompt"))
+
+
+def answer_grounding(answers: DataFrame) -> DataFrame:
+    """How many of the ticket ids that an answer cites in square brackets are among its sources.
+
+    Repeated citations count once.  ``unsupported`` lists the other ids in order of first citation.
+    """
+    in_brackets = F.array_join(F.regexp_extract_all("answer", F.lit(r"\[([^\]]*)\]"), F.lit(1)), " ")
+    ids = F.regexp_extract_all(in_brackets, F.lit("(?<![A-Za-z0-9])T-[A-Za-z0-9]+"), F.lit(0))
+    nothing = F.array().cast("array<string>")
+    cited = answers.select("query_id", "sources", F.coalesce(F.array_distinct(ids), nothing).alias("ids"))
+    found = cited.withColumn("unsupported", F.array_except("ids", F.coalesce("sources", nothing)))
+    count, grounded = F.size("ids").cast("long"), (F.size("ids") - F.size("unsupported")).cast("long")
+    return found.select("query_id", count.alias("cited"), grounded.alias("grounded"),
+                        F.when(count > 0, grounded / count).alias("share"), "unsupported")

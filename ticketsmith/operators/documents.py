@@ -116,3 +116,17 @@ def with_tokens(chunks: DataFrame, text_col: str = "text") -> DataFrame:
     """Add ``tokens`` (lower-cased, white-space split) and ``n_tokens``."""
     return (chunks.withColumn("tokens", tokenize(text_col))
                   .withColumn("n_tokens", F.size("tokens").cast("int")))
+
+
+def passage_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """``add``, ``replace``, ``remove`` or ``keep`` for every chunk_id of two states of an index.
+
+    A chunk_id that a state holds several times is compared by its distinct texts.
+    """
+    sides = [df.select("chunk_id", "text", F.lit(new).alias("new")) for df, new in ((before, False), (after, True))]
+    texts = (sides[0].union(sides[1]).groupBy("chunk_id", "text")
+             .agg(F.bool_or(~F.col("new")).alias("old"), F.bool_or("new").alias("new")))
+    found = texts.groupBy("chunk_id").agg(F.bool_or("old").alias("old"), F.bool_or("new").alias("new"),
+                                          F.bool_and(F.col("old") & F.col("new")).alias("same"))
+    action = (F.when(~F.col("old"), "add").when(~F.col("new"), "remove").when(F.col("same"), "keep").otherwise("replace"))
+    return found.select("chunk_id", action.alias("action"))

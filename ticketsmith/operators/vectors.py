@@ -101,3 +101,22 @@ def vector_search(passages: DataFrame, questions: DataFrame, k: int = 10) -> Dat
     """
     cands = vector_candidates(passages, questions, k)
     return rank_within(cands, "query_id", [F.col("vector_score").desc(), *corpus_order()], k)
+
+
+def search_quality(judged: DataFrame, questions: DataFrame, passages: DataFrame, k: int = 10) -> DataFrame:
+    """How well the order of vector search fits judged relevance (``score``), per question.
+
+    Only judged pairs are scored.  ``dcg`` discounts relevance by rank up to ``k``, ``ideal_dcg`` is that of the best
+    order, and ``ndcg`` their ratio, null without any relevant passage.
+    """
+    asked = questions.select("query_id", F.col("embedding").alias("asked"))
+    product = F.aggregate(F.zip_with("asked", "embedding", lambda a, b: a.cast("double") * b), F.lit(0.0), lambda s, x: s + x)
+    scored = (judged.select("query_id", "chunk_id", F.greatest("score", F.lit(0.0)).alias("relevance"))
+              .join(passages, "chunk_id").join(asked, "query_id").where(F.size("asked") == F.size("embedding"))
+              .select("query_id", "chunk_id", "ticket_id", "chunk_idx", "relevance", F.round(product, 6).alias("vector_score")))
+    gain = F.sum(F.col("relevance") / F.log2(F.col("rank") + 1))
+    gains = [rank_within(scored, "query_id", order, k).groupBy("query_id").agg(gain.alias(name)) for name, order in (
+        ("dcg", [F.col("vector_score").desc(), *corpus_order()]), ("ideal_dcg", [F.col("relevance").desc()]))]
+    counts = scored.groupBy("query_id").agg(F.count("*").alias("judged"))
+    return counts.join(gains[0], "query_id").join(gains[1], "query_id").withColumn(
+        "ndcg", F.when(F.col("ideal_dcg") > 0, F.col("dcg") / F.col("ideal_dcg")))

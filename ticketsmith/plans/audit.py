@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from ..functions.relevance import parse_relevance as parse_relevance_expr
 from ..operators import audit as AU
+from ..operators import answers as A
+from ..operators import vectors as V
 from ..sources.tables import read_table
 
 
@@ -37,3 +39,14 @@ def latest_judgments(spark: SparkSession, tables_dir: str) -> DataFrame:
         latest.alias("_l"), F.count(F.lit(1)).alias("judgments"))
     return agg.select("query_id", "chunk_id", F.col("_l.score").alias("score"),
                       F.col("_l.replied_at").alias("replied_at"), F.col("judgments").cast("bigint"))
+
+
+def search_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well vector search orders the passages that a judging model has rated, per question."""
+    return V.search_quality(latest_judgments(spark, tables_dir), read_table(spark, tables_dir, "question_vectors"),
+                            read_table(spark, tables_dir, "passage_vectors"))
+
+
+def answer_grounding(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of the ticket ids cited in each stored answer that are among its sources."""
+    return A.answer_grounding(read_table(spark, tables_dir, "question_answers"))

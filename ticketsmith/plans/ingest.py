@@ -7,11 +7,13 @@ work folder, then consume it with Structured Streaming.
 
 from __future__ import annotations
 
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.contract import accept_repeated_keys, parsed_value
 from ..operators import messages as MS
+from ..operators.history import ticket_history as history
+from ..operators.tables import silver_cleanse
 from ..schemas import LANDING_FILE_SCHEMA, TICKET_FIELDS
 from ..session import new_work_dir
 from ..sources.tables import read_table
@@ -49,6 +51,11 @@ def ticket_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return MS.ticket_versions(validated(spark, tables_dir))
 
 
+def ticket_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of every ticket, cleansed, with the period in which it held."""
+    return history(silver_cleanse(MS.valid_tickets(validated(spark, tables_dir))))
+
+
 def stage_topic(spark: SparkSession, tables_dir: str, work: str) -> str:
     """Write the delivered messages into a file-backed topic under ``work``."""
     topic = f"{work}/topic"
@@ -109,32 +116,24 @@ class LandingSchemaError(ValueError):
     """A landing line does not fit the fixed ticket layout."""
 
 
-_LANDING_TYPES = {f.name: ("STRING" if f.dataType.simpleString() == "string" else "BIGINT")
-                  for f in LANDING_FILE_SCHEMA.fields}
-
-
 def check_landing(spark: SparkSession, landing_dir: str) -> None:
-    """Refuse landing lines with extra fields, wrong types, unreadable JSON or null ids.
+    """Refuse landing lines with missing or extra fields, wrong types, unreadable JSON or null ids.
 
-    One distributed pass over the raw lines; only a count and one example
-    reach the driver.
+    One distributed pass over the raw lines; only one example reaches the driver.
     """
+    accept_repeated_keys(spark)
     lines = spark.read.text(landing_dir).where(F.length(F.trim("value")) > 0)
-    parsed = F.try_parse_json(F.col("value"))
-    keys = F.json_object_keys(F.col("value"))
-    expected = F.array(*[F.lit(k) for k in _LANDING_TYPES])
-    type_ok = [
-        F.coalesce(F.variant_get(parsed, f"$.{name}", "variant").isNull()
-                   | (F.schema_of_variant(F.variant_get(parsed, f"$.{name}", "variant")) == F.lit(t))
-                   | (F.schema_of_variant(F.variant_get(parsed, f"$.{name}", "variant")) == F.lit("VOID")),
-                   F.lit(False))
-        for name, t in _LANDING_TYPES.items()]
-    ok = parsed.isNotNull() & (F.size(F.array_except(keys, expected)) == 0)
-    for cond in type_ok:
-        ok = ok & cond
-    ok = ok & F.variant_get(parsed, "$.ticket_id", "string").isNotNull()
-    bad = lines.where(~F.coalesce(ok, F.lit(False)))
-    example = bad.limit(1).collect()
+    parsed = lines.select("value", F.inline(F.array(F.struct(parsed_value("value").alias("line")))))
+    fields = F.try_variant_get("line", "$", "map<string,variant>")
+    names = [f.name for f in LANDING_FILE_SCHEMA.fields]
+    fits = (F.size(fields) == len(names)) & F.col("line").isNotNull()
+    for field in LANDING_FILE_SCHEMA.fields:
+        value, wanted = F.element_at(fields, field.name), field.dataType.simpleString()
+        kind = F.schema_of_variant(value)
+        typed = (kind == "STRING") if wanted == "string" else (kind == "BIGINT") & F.try_variant_get(value, "$", wanted).isNotNull()
+        may_be_null = field.name not in ("ticket_id", "partition", "offset")
+        fits = fits & F.map_contains_key(fields, field.name) & (typed | ((kind == "VOID") & F.lit(may_be_null)))
+    example = parsed.where(~F.coalesce(fits, F.lit(False))).limit(1).collect()
     if example:
         raise LandingSchemaError(f"landing line does not fit the ticket layout: {example[0]['value'][:200]!r}")
 
