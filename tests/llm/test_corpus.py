@@ -199,3 +199,7 @@ def test_toxic_texts_are_told_apart_even_misspelt():
     model = toxicity.train(texts, toxic.astype(float), steps=200)
     assert model.score(text_of(rnd, 900) + " grumblefarts " + text_of(rnd, 900)) >= toxicity.THRESHOLD
     assert model.score(text_of(rnd, 900)) < 0.5 and model.score(None) < 0.5
+
+
+def test_numerals_are_not_letters():
+    assert not any(map(language.has_letter, [None, "", "½ ²", "①", "12 _ ٣"])) and language.has_letter("½ é")

@@ -26,11 +26,15 @@ LABELLED_PER_LANGUAGE = 800
 """Labelled documents of each language that the regression is trained on."""
 UNDETERMINED = "und"
 _REMEMBERED = 300_000
-_LETTER = re.compile(r"[^\W\d_]")
 _WORD = re.compile(r"[^\W\d_]+")
 _LONGEST_WORD = 60
 
 
+def has_letter(text: str | None) -> bool:
+    """Whether any character is a letter; fractions and numbers in circles are not."""
+    return any(map(str.isalpha, text or ""))
+
+
 def language_words(text: str | None) -> list[str]:
     """Lower-cased runs of letters; very long ones, as in scripts without spaces, in pieces."""
     words = _WORD.findall((text or "").lower())
@@ -112,7 +116,7 @@ class LanguageModel:
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """Likeliest language and its probability; undetermined without any letter."""
-        if not self.languages or not _LETTER.search(text or ""):
+        if not self.languages or not has_letter(text):
             return UNDETERMINED, 0.0
         chance = softmax(self.scores(text) / self.temperature)
         best = int(chance.argmax())
@@ -167,7 +171,7 @@ def fit_languages(docs: DataFrame, *, per_language: int = LABELLED_PER_LANGUAGE)
     sample = F.broadcast(labelled_sample(docs, "doc_id", "lang", per_language).select("doc_id"))
     rows = (docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("doc_id", "text", "lang")
             .join(sample, "doc_id").orderBy(F.xxhash64("doc_id"), "text", "lang").select("text", "lang").collect())
-    rows = [r for r in rows if _LETTER.search(r.text)]
+    rows = [r for r in rows if has_letter(r.text)]
     languages = sorted({r.lang for r in rows})
     if not languages:
         return LanguageModel([], np.zeros((1 << BITS, 0)), np.zeros(0), 1.0)
