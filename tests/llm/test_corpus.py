@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 
 from ticketsmith.llm import language, ngram_join, personal_data, quality_rules, toxicity, warc
-from ticketsmith.llm.repeated_passages import repeated_passages
+from ticketsmith.llm.repeated_passages import GEAR_BYTES, gear_hashes, repeated_passages, text_cuts
 from ticketsmith.session import new_work_dir
 
 WORDS = [a + b for a in ("ba", "ko", "li", "mu", "ne", "ra") for b in ("dor", "fin", "gal", "tes", "von", "xu", "zil")]
@@ -183,6 +183,50 @@ def test_every_passage_of_over_fifty_words_is_found(spark):
         assert p.encode() in found[i + len(passages), i]
 
 
+def test_cuts_follow_the_rolling_hash_and_survive_insertions():
+    rnd = random.Random(3)
+    data = text_of(rnd, 400).encode()
+    rolled, gear = 0, gear_hashes.__globals__["_GEAR"]
+    for i, byte in enumerate(data):
+        rolled = (2 * rolled + int(gear[byte])) % 2**32
+        if i >= GEAR_BYTES - 1:
+            assert rolled == gear_hashes(np.frombuffer(data, np.uint8))[i - GEAR_BYTES + 1]
+    inserted = b"some new words " + data[:1000] + b"inserted" + data[1000:]
+    cuts, moved = set(text_cuts(data, 17).tolist()), set(text_cuts(inserted, 17).tolist())
+    assert {c for c in cuts if 200 < c < 850} == {c - 15 for c in moved if 215 < c < 865}
+    assert {c for c in cuts if c > 1200} == {c - 23 for c in moved if c > 1223}
+    assert len({b - a for a, b in zip(sorted(cuts), sorted(cuts)[1:])}) > 5
+
+
+def test_repeats_agree_with_a_comparison_of_all_windows(spark):
+    """Every window of 51 words that stands earlier is covered, and all that is found stands earlier."""
+    rnd = random.Random(21)
+    words = [f"{w}{i}" for w in WORDS for i in range(40)]
+    pool = [text_of(rnd, rnd.randrange(20, 150), words) for _ in range(25)]
+    docs = [(i, "  ".join(rnd.choice(pool) if rnd.random() < 0.5 else text_of(rnd, 40, words) for _ in range(5)))
+            for i in range(80)]
+    docs += [(90, docs[3][1]), (90, docs[4][1]), (91, "漢字" + "".join(chr(0x4E00 + rnd.randrange(999)) for _ in range(120)))]
+    docs += [(92, "x" + docs[-1][1]), (None, docs[5][1])]
+    frame = spark.createDataFrame([(i, t, "z") for i, t in docs], "doc_id long, text string, start string")
+    found = {}
+    for r in repeated_passages(frame).collect():
+        found.setdefault(r.doc_id, []).append((r.start, r.end))
+    assert found[92] == [(1, 1 + len(docs[-3][1].encode()))]
+    earlier = b""
+    for i, text in docs[:80]:
+        data = text.encode()
+        spans = [m.span() for m in re.finditer(rb"\S+", data)]
+        windows = lambda n: [(spans[k][0], spans[k + n - 1][1]) for k in range(len(spans) - n + 1)]
+        for a, b in windows(51):
+            if data[a:b] in earlier:
+                assert any(s <= a + 60 and b - 60 <= e for s, e in found[i])
+        for s, e in found.get(i, []):
+            # Neighbouring repeats are one passage, so its words are looked up in tens.
+            known = [(a, b) for a, b in windows(10) if s <= a and b <= e and (data[a:b] in earlier or data.count(data[a:b]) > 1)]
+            assert all(any(a <= c and d <= b for a, b in known) for c, d in spans if s <= c and d <= e)
+        earlier += b"\n" + data
+
+
 def test_languages_of_held_out_texts(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
     model = language.fit_languages(docs.where(~language.held_out()), per_language=100)

@@ -1,11 +1,13 @@
-"""Passages that repeat across a corpus, found by chunks that texts choose alike.
-
-Every stretch of text as long as the shortest passage marks one chunk inside
-it, by its content alone.  So equal passages mark equal chunks wherever they
-stand, and none is without one.  Chunks are compared by digest over the whole
-corpus; each one's first place is its original and all others are repeats.
-Repeated chunks that touch form a passage, which then grows at both ends as
-far as its text equals that around the original.
+"""Passages that repeat across a corpus, found by content-defined chunks.
+
+A gear hash rolls over each text, and texts are cut where it is smallest among
+neighbouring word starts.  So cuts depend on nearby content alone: equal
+passages are cut into equal chunks wherever they stand, and an insertion
+changes only the chunks around it.  Chunks have variable length and are
+compared by digest over the whole corpus; each one's first place is its
+original and all others are repeats.  Repeated chunks that touch form a
+passage, which then grows at both ends as far as its text equals that around
+the original.
 """
 
 from __future__ import annotations
@@ -19,104 +21,113 @@ from pyspark.sql import types as T
 
 from .batches import annotate, write_stage
 
-PASSAGE_BYTES = 101
-"""Repeats count from this size on: fifty-one words of one letter with the spaces between them."""
-KEY_BYTES = 8
-"""Bytes whose hash decides which chunk a stretch marks."""
+PASSAGE_WORDS = 51
+"""Every repeated passage of this many words is found."""
+GEAR_BYTES = 32
+"""Bytes that the rolling hash covers: each step shifts 32 bits by one, so older bytes drop out."""
+GROWTH_STEPS = (128, 64, 32, 16, 8, 4, 2, 1)
+"""Halving steps of the search for the end of equal text, which reaches as many bytes as they add up to."""
 
 _GEAR = np.frombuffer(b"".join(hashlib.blake2b(bytes([b]), digest_size=4, key=b"gear").digest() for b in range(256)),
                       np.uint32)
+_SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 
 
-def chunk_spacing(passage_bytes: int) -> int:
-    """Most bytes from one chunk to the next; chunks are ``KEY_BYTES`` longer, so neighbours overlap."""
-    if passage_bytes < 4 * KEY_BYTES:
-        raise ValueError(f"passages must have at least {4 * KEY_BYTES} bytes")
-    return (passage_bytes - KEY_BYTES + 1) // 2
+def gear_hashes(data: np.ndarray) -> np.ndarray:
+    """The gear hash after each byte from the 32nd on: ``hash = 2 * hash + gear[byte]``, in 32 bits."""
+    value = _GEAR[data]
+    for step in (1, 2, 4, 8, 16):
+        value = value[step:] + (value[:-step] << np.uint32(step))
+    return value
 
 
-def chunk_places(data: bytes, spacing: int) -> list[int]:
-    """Starts of the chunks of a text.
+def text_cuts(data: bytes, window: int) -> np.ndarray:
+    """Where a text is cut: at the smallest hash of every ``window`` neighbouring word starts.
 
-    In each stretch of ``2 * spacing + KEY_BYTES - 1`` bytes, the key with the
-    smallest hash decides: its distance from the start of the stretch, modulo
-    the spacing, is that of the chunk.  Neighbouring stretches mostly agree.
+    The hash at a word start covers the 32 bytes before it.  Characters of
+    three or more bytes count as words, as their scripts often have no spaces.
     """
-    n_keys = 2 * spacing
-    if len(data) < n_keys + KEY_BYTES - 1:
-        return []
-    value = _GEAR[np.frombuffer(data, np.uint8)]
-    for step in (1, 2, 4):
-        value = value[step:] + (value[:-step] * np.uint32(31 ** step % 2**32))
-    least = (value.astype(np.uint64) << np.uint64(32)) | np.arange(len(value), dtype=np.uint64)
+    if len(data) <= GEAR_BYTES:
+        return np.empty(0, np.int64)
+    codes = np.frombuffer(data, np.uint8)
+    here, before = codes[GEAR_BYTES:], codes[GEAR_BYTES - 1:-1]
+    starts = np.flatnonzero((_SPACE[before] & ~_SPACE[here]) | (here >= 0xE0))
+    if len(starts) < window:
+        return np.empty(0, np.int64)
+    least = (gear_hashes(codes)[starts].astype(np.uint64) << np.uint64(32)) | np.arange(len(starts), dtype=np.uint64)
     span = 1
-    while 2 * span <= n_keys:
+    while 2 * span <= window:
         least = np.minimum(least[:-span], least[span:])
         span *= 2
-    if span < n_keys:
-        least = np.minimum(least[:span - n_keys], least[n_keys - span:])
-    stretch = np.arange(len(least))
-    marked = np.zeros(len(data), bool)
-    marked[stretch + ((least & np.uint64(2**32 - 1)).astype(np.int64) - stretch) % spacing] = True
-    return np.flatnonzero(marked).tolist()
+    if span < window:
+        least = np.minimum(least[:span - window], least[window - span:])
+    return starts[np.unique(least & np.uint64(2**32 - 1)).astype(np.int64)] + GEAR_BYTES
 
 
-def text_chunks(data: bytes, spacing: int) -> list[tuple[int, int]]:
-    """Start and 64-bit digest of each chunk.
+def text_chunks(data: bytes, window: int) -> list[tuple[int, int, int]]:
+    """Start, end and 64-bit digest of each chunk.
 
-    Text of one repeated pattern marks the same chunk again and again; of
-    these, only as many are kept as it takes to overlap.
+    A chunk runs from one cut to the next and takes in the bytes that decided
+    its first cut, so that chunks of one short word still tell texts apart.
+    Text of one repeated pattern gives equal chunks in a row: all but the first
+    are joined into one with the same digest, as they repeat what stands before.
     """
     from xxhash import xxh3_64_intdigest
 
-    places = chunk_places(data, spacing)
-    chunks: list[tuple[int, int]] = []
-    for at, after in zip(places, [*places[1:], len(data) + spacing]):
-        digest = xxh3_64_intdigest(data[at:at + spacing + KEY_BYTES]) - 2**63
-        if not chunks or digest != chunks[-1][1] or after - chunks[-1][0] > spacing:
-            chunks.append((at, digest))
+    cuts = text_cuts(data, window).tolist()
+    chunks: list[tuple[int, int, int]] = []
+    for cut, end in zip(cuts, cuts[1:]):
+        start = cut - GEAR_BYTES
+        digest = xxh3_64_intdigest(data[start:end]) - 2**63
+        if len(chunks) > 1 and digest == chunks[-1][2] == chunks[-2][2]:
+            start = chunks.pop()[0]
+        chunks.append((start, end, digest))
     return chunks
 
 
-_CHUNKS = [T.StructField("places", T.ArrayType(T.IntegerType())), T.StructField("digests", T.ArrayType(T.LongType()))]
+_CHUNKS = [T.StructField("starts", T.ArrayType(T.IntegerType())), T.StructField("ends", T.ArrayType(T.IntegerType())),
+           T.StructField("digests", T.ArrayType(T.LongType()))]
 
 
-def chunk_texts(docs: DataFrame, spacing: int, keep: list[str] | None = None, text_col: str = "text") -> DataFrame:
-    """Add ``places`` (in UTF-8 bytes) and ``digests`` of the chunks; texts shorter than a passage have none."""
+def chunk_texts(docs: DataFrame, window: int, keep: list[str] | None = None, text_col: str = "text") -> DataFrame:
+    """Add ``starts`` and ``ends`` (in UTF-8 bytes) and ``digests`` of the chunks; short texts have none."""
     def make():
         def compute(texts: list) -> dict:
-            chunks = [text_chunks((text or "").encode("utf-8", "surrogatepass"), spacing) for text in texts]
-            return {"places": [[at for at, _ in own] for own in chunks],
-                    "digests": [[digest for _, digest in own] for own in chunks]}
+            chunks = [text_chunks((text or "").encode("utf-8", "surrogatepass"), window) for text in texts]
+            return {f.name: [[chunk[i] for chunk in own] for own in chunks] for i, f in enumerate(_CHUNKS)}
         return compute
     return annotate(docs, text_col, make, _CHUNKS, keep)
 
 
-def _grown(edges: DataFrame, texts: DataFrame, size: int, spacing: int) -> DataFrame:
+def _grown(edges: DataFrame, texts: DataFrame) -> DataFrame:
     """Add ``more``: by how many bytes the text beyond each edge equals that beyond the original's.
 
-    An edge is a chunk at the left or right end of a passage.  Equal text goes
-    on for less than the spacing, or it would hold a further chunk.
+    An edge is the left or right end ``at`` of a run of repeated chunks, and
+    ``first_at`` that of the same chunk in its first place.
     """
+    reach = sum(GROWTH_STEPS)
     place = ["id", "row", "at", "right"]
-    wanted = edges.select(place).union(edges.select("first.id", "first.row", "first.at", "right")).distinct()
+    original = F.struct(F.col("first.id").alias("id"), F.col("first.row").alias("row"), F.col("first_at").alias("at"), "right")
+    wanted = edges.select(place).union(edges.select(original.alias("o")).select("o.*")).distinct()
     data, at = F.col("text").cast("binary"), F.col("at")
-    beyond = F.when(F.col("right"), F.substring(data, at + size + 1, F.lit(spacing))).otherwise(
-        F.substring(data, F.greatest(at - spacing, F.lit(0)) + 1, F.least(at, F.lit(spacing))))
+    beyond = F.when(F.col("right"), F.substring(data, at + 1, F.lit(reach))).otherwise(
+        F.substring(data, F.greatest(at - reach, F.lit(0)) + 1, F.least(at, F.lit(reach))))
     beyond = write_stage(wanted.join(texts, ["id", "row"]).select(F.struct(place).alias("place"), beyond.alias("beyond"))
                          .distinct(), "surroundings")
     own = beyond.select(F.col("place").alias("own_place"), F.col("beyond").alias("own"))
     part = lambda c, n: F.when(F.col("right"), F.substring(c, F.lit(1), n)).otherwise(
         F.substring(c, F.length(c) - n + 1, n))
-    lengths = F.sequence(F.lit(0), F.least(F.length("own"), F.length("beyond")))
-    return (edges.join(own, F.struct(place) == F.col("own_place"))
-            .join(beyond, F.struct("first.id", "first.row", "first.at", "right") == F.col("place"))
-            .withColumn("more", F.size(F.filter(lengths, lambda n: part(F.col("own"), n) == part(F.col("beyond"), n))) - 1))
+    longest = F.least(F.length("own"), F.length("beyond"))
+    equal = lambda n: (n <= longest) & (part(F.col("own"), n) == part(F.col("beyond"), n))
+    more = F.aggregate(F.array(*map(F.lit, GROWTH_STEPS)), F.lit(0),
+                       lambda n, step: F.when(equal(n + step), n + step).otherwise(n))
+    return (edges.join(own, F.struct(place) == F.col("own_place")).join(beyond, original == F.col("place"))
+            .withColumn("more", more))
 
 
 def repeated_passages(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text",
-                      passage_bytes: int = PASSAGE_BYTES) -> DataFrame:
-    """Passages of at least ``passage_bytes`` that occur earlier in the corpus, by id and place.
+                      passage_words: int = PASSAGE_WORDS) -> DataFrame:
+    """Passages that occur earlier in the corpus, by id and place.
 
     One row per passage: the id column, ``start`` and ``end`` in UTF-8 bytes,
     ``n_chunks``, and ``original_id``, the document with the first occurrence
@@ -125,34 +136,45 @@ def repeated_passages(docs: DataFrame, *, id_col: str = "doc_id", text_col: str
     null id are left out; rows that share an id count as one text after another
     only if their texts differ.
 
-    Ends are exact if the chunk there first occurs in the same surroundings;
-    otherwise up to half of ``passage_bytes`` can be missing at an end.  A
-    passage of less than twice ``passage_bytes`` can then count as too short.
+    Each passage of ``passage_words`` words holds a whole chunk.  Shorter ones
+    are found if they do, and are reported from the size of that many words of
+    one letter.  Ends are exact if the chunk there first occurs in the same
+    surroundings; otherwise some of the ``passage_words / 3`` words next to an
+    end can be missing.
     """
-    spacing = chunk_spacing(passage_bytes)
-    size = spacing + KEY_BYTES
+    # Up to 16 word starts lie in the first 32 bytes of a passage; the others must fill two windows, for two cuts.
+    window = (passage_words - GEAR_BYTES // 2) // 2
+    if window < 2:
+        raise ValueError(f"passages must have at least {GEAR_BYTES // 2 + 4} words")
     texts = (docs.where(F.col(id_col).isNotNull())
              .select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
              .withColumn("row", F.xxhash64("text")))
-    chunked = write_stage(chunk_texts(texts, spacing, ["id", "row"]).where(F.size("places") > 0), "chunks")
-    chunks = (chunked.select("id", "row", F.explode(F.arrays_zip("places", "digests")).alias("c"))
-              .select("id", "row", F.col("c.places").alias("at"), F.col("c.digests").alias("digest")))
+    chunked = write_stage(chunk_texts(texts, window, ["id", "row"]).where(F.size("starts") > 0), "chunks")
+    chunks = (chunked.select("id", "row", F.explode(F.arrays_zip("starts", "ends", "digests")).alias("c"))
+              .select("id", "row", F.col("c.starts").alias("at"), F.col("c.ends").alias("until"),
+                      F.col("c.digests").alias("digest")))
     # The first place of each chunk that occurs more than once; tasks compare their own chunks first.
-    place = F.struct("id", "row", "at")
+    place = F.struct("id", "row", "at", "until")
     firsts = (chunks.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("n"))
               .where("n > 1").drop("n"))
-    repeats = chunks.join(firsts, "digest").where(place != F.col("first")).select("id", "row", "at", "first").distinct()
+    # Written, so that both sides of the join are shuffled by it and Spark can split a very common chunk over tasks.
+    firsts = write_stage(firsts, "first-places")
+    repeats = (chunks.join(firsts, "digest").where(place != F.col("first"))
+               .select("id", "row", "at", "until", "first").distinct())
     in_text = Window.partitionBy("id", "row").orderBy("at")
-    apart = F.coalesce(F.col("at") - F.lag("at").over(in_text) > size, F.lit(True))
+    apart = F.coalesce(F.col("at") > F.lag("until").over(in_text), F.lit(True))
     runs = (repeats.withColumn("apart", apart.cast("int")).withColumn("run", F.sum("apart").over(in_text))
             .groupBy("id", "row", "run")
-            .agg(F.count("*").alias("n_chunks"), F.min(F.struct("at", "first")).alias("a"), F.max(F.struct("at", "first")).alias("b")))
+            .agg(F.count("*").alias("n_chunks"), F.min(F.struct("at", "first")).alias("a"),
+                 F.max(F.struct("until", "first")).alias("b")))
     runs = write_stage(runs, "runs")
-    edge = lambda c, right: F.struct(F.col(f"{c}.at"), F.col(f"{c}.first"), F.lit(right).alias("right"))
-    edges = runs.select("id", "row", "run", "n_chunks", F.inline(F.array(edge("a", False), edge("b", True))))
-    passages = (_grown(edges, texts, size, spacing).groupBy("id", "row", "run")
+    edge = lambda at, first, first_at, right: F.struct(
+        F.col(at).alias("at"), F.col(first).alias("first"), F.col(first_at).alias("first_at"), F.lit(right).alias("right"))
+    edges = runs.select("id", "row", "run", "n_chunks", F.inline(F.array(
+        edge("a.at", "a.first", "a.first.at", False), edge("b.until", "b.first", "b.first.until", True))))
+    passages = (_grown(edges, texts).groupBy("id", "row", "run")
                 .agg(F.min(F.when(~F.col("right"), F.col("at") - F.col("more"))).alias("start"),
-                     F.max(F.when(F.col("right"), F.col("at") + size + F.col("more"))).alias("end"),
+                     F.max(F.when(F.col("right"), F.col("at") + F.col("more"))).alias("end"),
                      F.first("n_chunks").alias("n_chunks"),
                      F.min(F.when(~F.col("right"), F.col("first.id"))).alias("original_id")))
     # Passages that have grown into each other are one.
@@ -163,7 +185,7 @@ def repeated_passages(docs: DataFrame, *, id_col: str = "doc_id", text_col: str
             .groupBy("id", "row", "passage")
             .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sum("n_chunks").cast("int").alias("n_chunks"),
                  F.min_by("original_id", F.struct("start", "run")).alias("original_id"))
-            .where(F.col("end") - F.col("start") >= passage_bytes)
+            .where(F.col("end") - F.col("start") >= 2 * passage_words - 1)
             .select(F.col("id").alias(id_col), "start", "end", "n_chunks", "original_id"))
 
 
