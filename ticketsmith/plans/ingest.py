@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 
 from ..functions.contract import accept_repeated_keys, parsed_value
 from ..operators import messages as MS
+from ..operators import replay as RP
 from ..operators.history import ticket_history as history
 from ..operators.tables import silver_cleanse
 from ..schemas import LANDING_FILE_SCHEMA, TICKET_FIELDS
 from ..session import new_work_dir
+from ..sources.files import write_json_lines
 from ..sources.tables import read_table
 from ..sources.topic import read_topic, write_topic
 from ..streaming import ingest as S
@@ -112,6 +114,19 @@ def dead_letter_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.read_dead_letters(spark, paths["dead_letters"]).select("partition", "offset", "payload", "error")
 
 
+def replay_dead_letters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repair the topic's dead letters, send those that pass back to it and keep the rest as dead letters."""
+    work = new_work_dir(spark, "replay")
+    topic = stage_topic(spark, tables_dir, work)
+    delivered = read_topic(spark, topic)
+    RP.replay_dead_letters(delivered).write.parquet(f"{work}/outcomes")
+    outcomes = spark.read.parquet(f"{work}/outcomes")
+    write_topic(RP.replayed_messages(outcomes, delivered).sort("partition", "offset"), topic)
+    rejected = outcomes.where(F.col("outcome") == RP.REJECTED)
+    write_json_lines(rejected.select("payload", "error", "partition", "offset"), f"{work}/dead_letters")
+    return outcomes.select("partition", "offset", "outcome", "error", *TICKET_FIELDS)
+
+
 class LandingSchemaError(ValueError):
     """A landing line does not fit the fixed ticket layout."""
 
