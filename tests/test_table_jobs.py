@@ -61,3 +61,17 @@ def test_cleansing_trims_spaces_only(spark, small_tables):
         before = raw[tuple(row[c] for c in place)]
         assert (row.subject, row.body, row.category) == (before.subject.strip(" "), before.body.strip(" "), before.category.lower())
         assert (row.ticket_id, row.customer, row.created_at) == (before.ticket_id, before.customer, before.created_at)
+
+
+def test_summaries_count_each_message_once(spark, small_tables):
+    checked = ingest.validated(spark, small_tables).select("partition", "key", "error", "timestamp").collect()
+    by_error, by_outcome = {}, {}
+    for m in checked:
+        by_outcome.setdefault((m.partition, m.error or "valid"), []).append(m)
+        if m.error:
+            by_error.setdefault(m.error, []).append(m)
+    assert {tuple(r) for r in ingest.dead_letter_summary(spark, small_tables).collect()} == {
+        (error, len(ms), len({m.key for m in ms} - {None}), min(m.timestamp for m in ms), max(m.timestamp for m in ms))
+        for error, ms in by_error.items()}
+    assert {tuple(r) for r in ingest.stream_route_counts(spark, small_tables).collect()} == {
+        (*outcome, len(ms)) for outcome, ms in by_outcome.items()}
