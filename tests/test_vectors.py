@@ -1,5 +1,7 @@
 import numpy as np
+import pyarrow as pa
 
+from ticketsmith.operators import blocks
 from ticketsmith.operators import vectors as V
 from ticketsmith.plans import retrieval as R
 
@@ -64,3 +66,27 @@ def test_approx_search_serves_every_vector_length(spark):
            for r in ann.approx_vector_search(pv, qv, 2).orderBy("query_id", "rank").collect()]
     assert got == [(1, 1, "a-c29", 29.0), (1, 2, "a-c28", 28.0), (2, 1, "b-c0", 5.0)]
     assert ann.approx_vector_search(pv.limit(0), qv, 2).count() == 0
+
+
+def test_search_of_many_copies_and_several_steps():
+    # Copies tie with the tenth best; a vector beyond the range of single precision has no product.
+    rng = np.random.default_rng(1)
+    stored = rng.normal(size=(2 * V._PASSAGES_PER_STEP + 100, 4))
+    stored[::3] = stored[0]
+    stored[5] = np.inf
+    asked = np.concatenate([stored[:1], rng.normal(size=(3, 4))])
+    near = stored.astype(np.float32)
+    row, place, score = V._search_vectors(asked, stored, near, float(np.linalg.norm(np.delete(stored, 5, 0), axis=1).max()), 10)
+    for i, vector in enumerate(asked):
+        exact = np.round(np.nan_to_num(stored, posinf=0) @ vector, 6)
+        exact[5] = -np.inf
+        want = np.lexsort((np.arange(len(stored)), -exact))[:10]
+        assert place[row == i].tolist() == want.tolist() and score[row == i].tolist() == exact[want].tolist()
+
+
+def test_every_question_meets_every_passage_once(spark):
+    # However many questions there are, a task holds a bounded number of them.
+    cells = blocks.meet_in_blocks(
+        spark.range(50).withColumnRenamed("id", "query_id"), spark.range(70).withColumnRenamed("id", "chunk_id"), 10, 5,
+        lambda q, p: pa.table({"pairs": pa.array([q.num_rows * p.num_rows], pa.int64())}), "pairs long").collect()
+    assert len(cells) > 20 and sum(r.pairs for r in cells) == 50 * 70

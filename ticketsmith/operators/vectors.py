@@ -14,13 +14,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..shipping import ship_package
+from .blocks import meet_in_blocks
 from .ranking import corpus_order, rank_within
 
-QUESTIONS_PER_BLOCK = 8_192
-PASSAGES_PER_BLOCK = 32_768
-# Score-matrix cells (questions x passages) handled per numpy step.
-_CELLS_PER_STEP = 4_000_000
+QUESTIONS_PER_BLOCK = 65_536
+PASSAGES_PER_BLOCK = 131_072
+# Questions and passages whose products are one numpy step.
+_QUESTIONS_PER_STEP, _PASSAGES_PER_STEP = 128, 8_192
+_GROUPS = 64
 
 HIT_SCHEMA = "query_id bigint, chunk_id string, ticket_id string, chunk_idx int, vector_score double"
 _NO_HITS = pa.table({"query_id": pa.array([], pa.int64()), "chunk_id": pa.array([], pa.string()), "ticket_id": pa.array([], pa.string()),
@@ -55,6 +56,52 @@ def _merge_top_k(best_s, best_p, scores, first_pos, k):
     return np.take_along_axis(cand_s, cols, 1), np.take_along_axis(cand_p, cols, 1)
 
 
+def _first_k(asked: np.ndarray, places: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
+    """The k best places of each question, ties by place; sorted by question."""
+    order = np.lexsort((places, -scores, asked))
+    ranked = asked[order]
+    order = order[np.arange(len(ranked)) - np.searchsorted(ranked, ranked) < k]
+    return asked[order], places[order], scores[order]
+
+
+def _search_vectors(questions: np.ndarray, passages: np.ndarray, near_p: np.ndarray, longest: float,
+                    k: int) -> tuple[np.ndarray, ...]:
+    """(question, passage, score) of the k best passages of each question, ties by place.
+
+    Products with ``near_p``, the passages in single precision, find those that can be among the best; double
+    precision ranks them.  ``longest`` is the length of the longest passage vector.
+    """
+    with np.errstate(over="ignore", invalid="ignore"):
+        near_q = questions.astype(np.float32)
+        lengths = np.sqrt((questions ** 2).sum(1)) * longest
+        slack = np.nan_to_num(2e-6 + 2e-7 * (questions.shape[1] + 2) * lengths, nan=np.inf)
+        best = tuple(np.zeros(0, kind) for kind in (np.int64, np.int64, float))
+        waiting = [best]
+        least = np.full(len(questions), -np.inf)
+        for lo in range(0, len(passages), _PASSAGES_PER_STEP):
+            scores = near_q @ near_p[lo:lo + _PASSAGES_PER_STEP].T
+            width = scores.shape[1]
+            if lo == 0 and width // _GROUPS >= k:
+                # The k-th best of the groups' best scores is no higher than the k-th best score.
+                tops = scores[:, :width // _GROUPS * _GROUPS].reshape(len(questions), _GROUPS, -1).max(1)
+                tops[~np.isfinite(tops)] = -np.inf
+                least = np.partition(tops, -k, axis=1)[:, -k] - slack
+            asked, place = np.divmod(np.flatnonzero(~(scores < least.astype(np.float32)[:, None])), width)
+            if len(asked) * 8 > scores.size:
+                exact = (questions @ passages[lo:lo + width].T)[asked, place]
+            else:
+                exact = np.einsum("ij,ij->i", questions[asked], passages[lo + place])
+            real = np.isfinite(exact)
+            waiting.append((asked[real], lo + place[real], np.round(exact[real], 6)))
+            if sum(len(w[0]) for w in waiting) > 4 * k * len(questions) or lo + width == len(passages):
+                best = _first_k(*map(np.concatenate, zip(*waiting)), k)
+                waiting = [best]
+                full = np.flatnonzero(np.bincount(best[0], minlength=len(questions)) == k)
+                last = np.searchsorted(best[0], full, side="right") - 1
+                least[full] = np.maximum(least[full], best[2][last] - slack[full])
+    return best
+
+
 def _best_of_cell(k: int):
     """Function of a block of questions and a block of passages: the best k passages of each question."""
     def search(questions: pa.Table, passages: pa.Table) -> pa.Table:
@@ -65,41 +112,26 @@ def _best_of_cell(k: int):
             asked, rows = np.flatnonzero(q_lengths == dim), np.flatnonzero(p_lengths == dim)
             mat = q_flat[np.repeat(q_lengths == dim, q_lengths)].reshape(-1, dim)
             stored = p_flat[np.repeat(p_lengths == dim, p_lengths)].reshape(-1, dim)
-            best_s, best_p = np.full((len(asked), k), -np.inf), np.full((len(asked), k), -1)
-            step = max(1, _CELLS_PER_STEP // len(asked))
-            for lo in range(0, len(rows), step):
-                best_s, best_p = _merge_top_k(best_s, best_p, np.round(mat @ stored[lo:lo + step].T, 6), lo, k)
-            q, slot = np.nonzero(np.isfinite(best_s) & (best_p >= 0))
-            hits = passages.select(["chunk_id", "ticket_id", "chunk_idx"]).take(pa.array(rows[best_p[q, slot]]))
-            found.append(hits.add_column(0, "query_id", questions.column("query_id").take(pa.array(asked[q])))
-                         .append_column("vector_score", pa.array(best_s[q, slot], pa.float64())))
+            with np.errstate(over="ignore"):
+                near, longest = stored.astype(np.float32), np.sqrt(np.einsum("ij,ij->i", stored, stored).max(initial=0))
+            for lo in range(0, len(asked), _QUESTIONS_PER_STEP):
+                q, place, score = _search_vectors(mat[lo:lo + _QUESTIONS_PER_STEP], stored, near, longest, k)
+                hits = passages.select(["chunk_id", "ticket_id", "chunk_idx"]).take(pa.array(rows[place]))
+                found.append(hits.add_column(0, "query_id", questions.column("query_id").take(pa.array(asked[lo + q])))
+                             .append_column("vector_score", pa.array(score + 0.0)))
         return pa.concat_tables(found) if found else _NO_HITS
     return search
 
 
-def vector_candidates(passages: DataFrame, questions: DataFrame, k: int = 10) -> DataFrame:
-    """At most k passages for each question and block of passages; not yet ranked over all blocks."""
-    spark = passages.sparkSession
-    ship_package(spark)
-    parallel = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    across = max(1, -(-questions.count() // QUESTIONS_PER_BLOCK))
-    down = max(parallel, -(-passages.count() // PASSAGES_PER_BLOCK))
-    deal = lambda c, n: F.pmod(F.xxhash64(c), F.lit(n)).cast("int")
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    left = questions.select("query_id", "embedding", deal("query_id", across).alias("i"), every(down).alias("j"))
-    right = passages.select("chunk_id", "ticket_id", "chunk_idx", "embedding", deal("chunk_id", down).alias("j"),
-                            every(across).alias("i"))
-    cells = [frame.repartition(across * down, "i", "j").groupBy("i", "j") for frame in (left, right)]
-    return cells[0].cogroup(cells[1]).applyInArrow(_best_of_cell(k), HIT_SCHEMA)
-
-
 def vector_search(passages: DataFrame, questions: DataFrame, k: int = 10) -> DataFrame:
     """Exact top-k passages per question by inner product, rounded to 6 places.
 
     Ties go by (ticket_id, chunk_idx).  Output: query_id, rank, chunk_id,
     ticket_id, chunk_idx, vector_score.
     """
-    cands = vector_candidates(passages, questions, k)
+    cands = meet_in_blocks(questions.select("query_id", "embedding"),
+                           passages.select("chunk_id", "ticket_id", "chunk_idx", "embedding"), QUESTIONS_PER_BLOCK,
+                           PASSAGES_PER_BLOCK, _best_of_cell(k), HIT_SCHEMA)
     return rank_within(cands, "query_id", [F.col("vector_score").desc(), *corpus_order()], k)
 
 
