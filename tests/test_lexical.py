@@ -1,3 +1,4 @@
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -87,3 +88,37 @@ def test_bm25_search_matches_brute_force(spark, small_tables):
         have = [(c, s) for _, c, s in sorted(got[row.query_id])]
         assert [s for _, s in have] == [s for _, s in want]
         assert have == want
+
+
+def test_best_of_a_block_follows_exact_scores():
+    # Common terms, tied scores and a term of negative weight, over more passages than there are groups.
+    rng = np.random.default_rng(3)
+    n, shares = 5000, (0.6, 0.3, 0.02, 0.001, 0.5)
+    table = np.stack([(rng.random(n) < share) * rng.integers(1, 5, n) / 3 for share in shares])
+    table[4] *= -1
+    terms, places = np.nonzero(table)
+    weights = L._TermWeights(n, len(table), terms, places, table[terms, places])
+    for asked in ([(0, 1.0)], [(0, 1.0), (1, 2.0), (2, 1.0)], [(3, 1.0)], [(4, 1.0)], [(1, 1.0), (4, 3.0)], []):
+        exact = np.round(sum((table[t] * times for t, times in asked), np.zeros(n)), 6)
+        want = np.lexsort((np.arange(n), -exact))[:10]
+        got, scores = weights.best(asked, 10)
+        assert got.tolist() == want.tolist() and scores.tolist() == exact[want].tolist()
+
+
+def test_scored_pairs_are_not_shuffled(spark):
+    chunks = _small_corpus(spark)
+    stats, totals = L.term_statistics(chunks)
+    qs = spark.createDataFrame([(1, "refund the"), (2, "app"), (3, None)], "query_id long, question string")
+    hits = L.bm25_hits(chunks.union(chunks.limit(1)), qs, stats, totals)
+    plan = hits._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.strip().startswith("FlatMapCoGroupsInArrow")
+    assert sorted((r.query_id, r.chunk_id) for r in hits.collect()) == [(1, f"c{i}") for i in range(4)] + [(2, "c4")]
+
+
+def test_stored_postings_give_the_best_hits_of_each_block(spark):
+    chunks = _small_corpus(spark).withColumn("passage_no", F.monotonically_increasing_id())
+    stats, totals = L.term_statistics(chunks)
+    qs = spark.createDataFrame([(1, "refund the"), (2, "login login"), (3, None)], "query_id long, question string")
+    stored = L.postings(chunks, stats, totals)
+    rows = lambda hits: sorted(map(tuple, L.fill_to_k(hits, chunks, qs, False, 3).collect()))
+    assert rows(L.stored_hits(stored, qs, 3, 5)) == rows(L.stored_hits(stored, qs))
