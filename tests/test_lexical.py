@@ -122,3 +122,15 @@ def test_stored_postings_give_the_best_hits_of_each_block(spark):
     stored = L.postings(chunks, stats, totals)
     rows = lambda hits: sorted(map(tuple, L.fill_to_k(hits, chunks, qs, False, 3).collect()))
     assert rows(L.stored_hits(stored, qs, 3, 5)) == rows(L.stored_hits(stored, qs))
+
+
+def test_all_pairs_are_ranked_by_numbers_alone(spark):
+    chunks = _small_corpus(spark)
+    stats, totals = L.term_statistics(chunks)
+    qs = spark.createDataFrame([(1, "the"), (2, "refund")], "query_id long, question string")
+    ranked = L.rank_hits(chunks.union(chunks.limit(1)), qs, stats, totals)
+    plan = ranked._jdf.queryExecution().optimizedPlan().toString()
+    pairs = next(line for line in plan.splitlines() if "FlatMapCoGroupsInArrow" in line)
+    assert "place" in pairs and "ticket_id" not in pairs.split("[")[-1]
+    assert [tuple(r)[:3] for r in ranked.orderBy("query_id", "rank").collect()] == [
+        (1, 1, "c2"), (1, 2, "c3"), (1, 3, "c0"), (1, 4, "c1"), (2, 1, "c1"), (2, 2, "c0")]
