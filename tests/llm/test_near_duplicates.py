@@ -5,6 +5,7 @@ import random
 import numpy as np
 
 from ticketsmith.llm import near_duplicates as nd
+from ticketsmith.llm.batches import only_rows
 
 WORDS = [a + b for a in ("ba", "ko", "li", "mu", "ne", "ra") for b in ("dor", "fin", "gal", "tes", "von", "xu", "zil")]
 
@@ -72,3 +73,13 @@ def test_sketch_keeps_every_pair_that_is_similar_enough():
             bits = int(np.bitwise_count(nd.odd_sketch(one) ^ nd.odd_sketch(other)).sum())
             found.append(bits <= bounds[min(nd.RANGES, -(-100 * size // nd.PERCENT))])
     assert all(near) and not any(far[1:])
+
+
+def test_wanted_rows_are_found_without_a_shuffle(spark, capsys):
+    numbers = [0, 1, 63, 64, 130, 2 ** 33, 2 ** 33 + 63, 2 ** 40 + 5]
+    rows = spark.createDataFrame([(n, f"text {n}") for n in numbers + [130]], "row long, text string")
+    wanted = spark.createDataFrame([(n,) for n in (63, 63, 130, 2 ** 33 + 63, 7)], "row long")
+    found = only_rows(rows, wanted)
+    assert sorted(found.collect()) == [(n, f"text {n}") for n in (63, 130, 130, 2 ** 33 + 63)]
+    found.explain()
+    assert "hashpartitioning" not in capsys.readouterr().out

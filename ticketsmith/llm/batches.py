@@ -61,3 +61,14 @@ def write_stage(df: DataFrame, purpose: str) -> DataFrame:
     path = f"{new_work_dir(df.sparkSession, purpose)}/rows"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def only_rows(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Those ``rows`` whose number ``row`` is also in ``wanted``, where it may repeat.
+
+    Numbers close to each other are packed as bits of one value.  That keeps the list small, so Spark can send it to
+    every task and needn't shuffle all rows, with their texts, to find the few that are wanted.
+    """
+    span, bit = F.shiftright("row", 6), F.expr("shiftleft(1L, cast(row & 63 as int))")
+    packed = write_stage(wanted.groupBy(span.alias("span")).agg(F.bit_or(bit).alias("bits")), "wanted-rows")
+    return rows.join(packed, span == packed["span"]).where(F.col("bits").bitwiseAND(bit) != 0).select(*rows.columns)

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..shipping import ship_package
-from .batches import annotate, write_stage
+from .batches import annotate, only_rows, write_stage
 from .components import connected_components
 from .ngram_join import WORDS, Incidence, linked_pairs, links_of_cells
 
@@ -170,7 +170,7 @@ def _links_across(shared: DataFrame, state: DataFrame, signs: DataFrame, texts:
 
     likely = (placed.join(signs, "row").groupBy(*cell)
               .applyInArrow(with_partners, "family long, i int, j int, row long, component long"))
-    return links_of_cells(write_stage(likely, "likely-partners"), texts, cell, words, percent)
+    return links_of_cells(likely, texts, cell, words, percent)
 
 
 def group_near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", percent: int = PERCENT,
@@ -192,15 +192,15 @@ def group_near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col:
     # Equal sets are one from here on.
     sets = write_stage(rows.where("n_shingles > 0").groupBy("digest")
                        .agg(F.min("row").alias("row"), F.min("id").alias("least_id")), "distinct-sets")
-    signs = rows.select("row", F.col("n_shingles").alias("n"), "sketch")
     texts = rows.select("row", F.col("n_shingles").alias("n"), "text")
-    postings = rows.select("row", "bands").join(sets.select("row"), "row", "left_semi").select(F.explode("bands").alias("band"), "row")
+    postings = only_rows(rows.select("row", "bands"), sets).select(F.explode("bands").alias("band"), "row")
     held = postings.groupBy("band").agg(F.count("*").alias("rows")).where("rows > 1")
     shared = write_stage(postings.join(held, "band"), "bands")
     central = shared.groupBy("row").agg(F.sum("rows").alias("central"))
     leaders = (shared.select("band", "row").join(central, "row").groupBy("band")
                .agg(F.max_by("row", F.struct("central", "row")).alias("leader")))
     shared = write_stage(shared.select("band", "row").join(leaders, "band"), "led-bands")
+    signs = only_rows(rows.select("row", F.col("n_shingles").alias("n"), "sketch"), shared)
     near = (shared.where("row != leader").select(F.col("row").alias("a"), F.col("leader").alias("b")).distinct()
             .join(_side(signs, "a"), "a").join(_side(signs, "b"), "b").where(_alike(percent)).select("a", "b"))
     first = write_stage(linked_pairs(near, texts, words, percent), "links")

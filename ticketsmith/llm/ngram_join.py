@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..shipping import ship_package
-from .batches import annotate, write_stage
+from .batches import annotate, only_rows, write_stage
 from .components import connected_components
 
 WORDS = 5
@@ -130,6 +130,8 @@ def linked_pairs(pairs: DataFrame, texts: DataFrame, words: int = WORDS, percent
     multiplied with the incidence rows of all texts a beside it in one step.
     """
     ship_package(pairs.sparkSession)
+    pairs = write_stage(pairs, "pairs")
+    texts = only_rows(texts, pairs.select(F.explode(F.array("a", "b")).alias("row")))
     side = lambda s: texts.select(F.col("row").alias(s), F.col("n").alias(f"n_{s}"), F.col("text").alias(f"text_{s}"))
     near = 100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
     beside = pairs.join(side("a"), "a").join(side("b"), "b").where(near).select("a", "b", "text_a", "text_b")
@@ -217,6 +219,8 @@ def links_of_cells(placed: DataFrame, texts: DataFrame, cell: list[str], words:
     ``placed`` has the columns ``cell``, ``row`` and ``component``, ``texts`` has ``row`` and ``text``.
     """
     ship_package(placed.sparkSession)
+    placed = write_stage(placed, "cells")
+    texts = only_rows(texts.select("row", "text"), placed)
 
     def multiply(table):
         import pyarrow as pa
@@ -226,7 +230,7 @@ def links_of_cells(placed: DataFrame, texts: DataFrame, cell: list[str], words:
         links = connecting_links(rows, table.column("row").to_numpy(), table.column("component").to_numpy(), percent)
         return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
 
-    return placed.join(texts.select("row", "text"), "row").groupBy(*cell).applyInArrow(multiply, "a long, b long")
+    return placed.join(texts, "row").groupBy(*cell).applyInArrow(multiply, "a long, b long")
 
 
 def _links_between(shared: DataFrame, state: DataFrame, texts: DataFrame, words: int) -> DataFrame:
