@@ -1,3 +1,6 @@
+import glob
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -73,3 +76,10 @@ def test_versioned_table_create_then_merge(spark):
     table.upsert(spark.createDataFrame([_t("T-1", "b"), _t("T-2", "c")], SIX))
     assert sorted((r.ticket_id, r.customer) for r in table.read().collect()) == [("T-1", "b"), ("T-2", "c")]
     assert table.versions() == [1, 2]
+
+
+def test_tables_are_stored_with_zstd(spark):
+    path = f"{new_work_dir(spark, 'compressed')}/rows"
+    assert TB.write_counted(spark.createDataFrame([_t("T-1", "a"), _t("T-2", "b")], SIX), path) == 2
+    parts = [pq.ParquetFile(f).metadata for f in glob.glob(f"{path}/*.parquet")]
+    assert {m.row_group(i).column(0).compression for m in parts for i in range(m.num_row_groups)} == {"ZSTD"}

@@ -89,9 +89,12 @@ def _committed(spark: SparkSession, path: str) -> bool:
 
 
 def write_counted(df: DataFrame, path: str, mode: str = "errorifexists") -> int:
-    """Write a Parquet folder and return its number of rows, counted while writing."""
+    """Write a Parquet folder and return its number of rows, counted while writing.
+
+    Every refresh writes whole tables again, so they are compressed with zstd, which takes less space than the default.
+    """
     seen = Observation()
-    df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode(mode).parquet(path)
+    df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode(mode).option("compression", "zstd").parquet(path)
     return seen.get.get("rows", 0)
 
 
