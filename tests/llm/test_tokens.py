@@ -1,7 +1,9 @@
 """Token ids, counts and packing against the tokenizer and plain rules."""
 
+import gc
 import os
 import random
+import weakref
 import zlib
 
 import pytest
@@ -46,6 +48,19 @@ def test_any_text_matches_the_library(library, ids, counter, text):
     assert counter(text) == len(wanted)
 
 
+def test_encoders_leave_memory_with_their_task(source, library):
+    gc.disable()
+    try:
+        for make in (lambda: TokenIds(source), lambda: TokenCounter(source, whole_tokens(library))):
+            encoder = make()
+            encoder("some words to remember")
+            gone = weakref.ref(encoder)
+            del encoder
+            assert gone() is None
+    finally:
+        gc.enable()
+
+
 def test_counts(spark, library):
     docs = spark.createDataFrame([(i, t, "kept") for i, t in enumerate(ODD)], "doc_id long, text string, n_tokens string")
     rows = {r.doc_id: r for r in count_tokens(docs, PATH).collect()}

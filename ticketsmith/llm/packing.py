@@ -169,6 +169,7 @@ def tokenize_pieces(docs: DataFrame, tokenizer_path: str, *, id_col: str = "doc_
                     [batch.column(0).take(pa.array(rows, pa.int64())), pa.array(piece, pa.int32()),
                      pa.array(starts, pa.int64()), pa.array(lengths, pa.int64()), pa.array(ids, pa.binary())],
                     names=schema.names)
+        pa.default_memory_pool().release_unused()
 
     return docs.select(F.col(id_col), F.col(text_col).cast("string")).mapInArrow(run, schema)
 
@@ -241,9 +242,14 @@ def pack_pieces(pieces: DataFrame, *, length_col: str = "length", capacity: int
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
-    """Pieces of all documents with a checksum of their ids and their place in a sequence."""
-    pieces = tokenize_pieces(docs, tokenizer_path)
-    return pack_pieces(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
+    """Pieces of all documents with a checksum of their ids and their place in a sequence.
+
+    The pieces are written before they are packed, so that no task needs a
+    second Python worker beside the one that holds the vocabulary.
+    """
+    pieces = (tokenize_pieces(docs, tokenizer_path)
+              .select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
+    return pack_pieces(write_stage(pieces, "pieces"))
 
 
 def packed_documents(spark, tables_dir: str) -> DataFrame:

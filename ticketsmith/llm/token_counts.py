@@ -28,7 +28,7 @@ class TokenCounter:
         self.tokenizer = load_tokenizer(tokenizer_json)
         self.specials = special_strings(self.tokenizer)
         self.whole, self.pretokens = whole, regex.compile(PRETOKEN).findall
-        self.remembered = PieceMemory(self._count)
+        self.remembered = PieceMemory()
 
     def _count(self, pieces: list[str]) -> list[int]:
         """Whole pre-tokens count one; the rest are merged in one call."""
@@ -48,7 +48,7 @@ class TokenCounter:
         if any(s in text for s in self.specials):
             return len(self.tokenizer.encode(text, add_special_tokens=False).ids)
         pieces = split_pieces(text, ())
-        return self._count([text])[0] if pieces is None else sum(self.remembered(pieces))
+        return self._count([text])[0] if pieces is None else sum(self.remembered(pieces, self._count))
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str, keep: list[str] | None = None, *,

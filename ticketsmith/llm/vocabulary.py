@@ -48,18 +48,22 @@ def split_pieces(text: str, specials: list[str]) -> list[str] | None:
 
 
 class PieceMemory:
-    """Remembers what ``encode`` returns for short pieces, in bounded space."""
+    """Remembers what ``encode`` returns for short pieces, in bounded space.
 
-    def __init__(self, encode) -> None:
-        self.encode, self.known = encode, {}
+    It does not hold ``encode``, a method of its owner: the two would keep each
+    other in memory after their task, for as long as the worker is used again.
+    """
+
+    def __init__(self) -> None:
+        self.known = {}
 
-    def __call__(self, pieces: list[str]) -> list:
+    def __call__(self, pieces: list[str], encode) -> list:
         known = self.known
         try:
             return [known[p] for p in pieces]
         except KeyError:
             missing = list({p for p in pieces if p not in known})
-        found = dict(zip(missing, self.encode(missing)))
+        found = dict(zip(missing, encode(missing)))
         values = [known[p] if p in known else found[p] for p in pieces]
         if len(known) > REMEMBERED:
             known.clear()
@@ -98,7 +102,7 @@ class TokenIds:
     def __init__(self, tokenizer_json: str) -> None:
         self.tokenizer = load_tokenizer(tokenizer_json)
         self.specials = special_strings(self.tokenizer)
-        self.remembered = PieceMemory(self._encode_pieces)
+        self.remembered = PieceMemory()
         self.merging = merging_encoder(tokenizer_json)
         spaced = [i for t, i in token_bytes(self.tokenizer.get_vocab()).items() if t.startswith(b" ")]
         self.opens = np.zeros(self.tokenizer.get_vocab_size(), bool)
@@ -123,7 +127,7 @@ class TokenIds:
 
     def __call__(self, text: str) -> bytes:
         pieces = split_pieces(text, self.specials)
-        return self._encode([text])[0] if pieces is None else b"".join(self.remembered(pieces))
+        return self._encode([text])[0] if pieces is None else b"".join(self.remembered(pieces, self._encode_pieces))
 
 
 def whole_tokens(tokenizer) -> frozenset[str]:
