@@ -60,6 +60,20 @@ def test_near_copies_match_plain_comparison(spark):
     assert ngram_join.join_similar(frame.limit(0)).count() == 0
 
 
+def test_block_keys_stay_where_they_are(spark):
+    rows = spark.range(40_000).selectExpr("id as row", "id % 90 as n_shingles", "array(id, -id) as blocks")
+    sets = rows.where("row % 2 = 0").select("row")
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "64k")
+    try:
+        found = ngram_join._postings(rows, sets)
+        assert found.selectExpr("count(*)", "sum(row)", "max(n)").first() == (40_000, 2 * sum(range(0, 40_000, 2)), 88)
+        assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(limit, before)
+
+
 def test_tile_links_connect_what_is_linked():
     rnd = np.random.default_rng(1)
     base = rnd.permutation(5000)[:100].astype(np.uint64)

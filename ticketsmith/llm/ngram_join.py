@@ -123,6 +123,12 @@ def _rows_of(docs: DataFrame, text_col: str, words: int) -> DataFrame:
     return annotate(docs, text_col, make, fields)
 
 
+def _postings(rows: DataFrame, sets: DataFrame) -> DataFrame:
+    """Block, row and size for every block of one row of each set."""
+    return (only_rows(rows.select("row", "n_shingles", "blocks"), sets)
+            .select(F.explode("blocks").alias("block"), "row", F.col("n_shingles").alias("n")))
+
+
 def linked_pairs(pairs: DataFrame, texts: DataFrame, words: int = WORDS, percent: int = 80) -> DataFrame:
     """Those pairs (a, b) whose sets have a similarity of at least ``percent``, by the exact product.
 
@@ -275,8 +281,7 @@ def join_similar(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "te
     # Equal sets are one row of the matrix from here on.
     sets = write_stage(rows.where("n_shingles > 0").groupBy("digest")
                        .agg(F.min("row").alias("row"), F.min("id").alias("least_id")), "distinct-sets")
-    postings = (rows.select("row", "n_shingles", "blocks").join(sets.select("row"), "row", "left_semi")
-                .select(F.explode("blocks").alias("block"), "row", F.col("n_shingles").alias("n")))
+    postings = _postings(rows, sets)
     leaders = (postings.groupBy("block").agg(F.min("row").alias("b"), F.max("row").alias("last"))
                .where("b != last").select("block", "b"))
     shared = write_stage(postings.join(leaders, "block"), "blocks")
