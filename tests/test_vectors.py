@@ -90,3 +90,11 @@ def test_every_question_meets_every_passage_once(spark):
         spark.range(50).withColumnRenamed("id", "query_id"), spark.range(70).withColumnRenamed("id", "chunk_id"), 10, 5,
         lambda q, p: pa.table({"pairs": pa.array([q.num_rows * p.num_rows], pa.int64())}), "pairs long").collect()
     assert len(cells) > 20 and sum(r.pairs for r in cells) == 50 * 70
+
+
+def test_rarely_set_flags_are_found_at_any_place():
+    for shape in ((3, 7), (4, 16), (1, 5)):
+        flags = np.zeros(shape, bool)
+        assert blocks.true_places(flags).tolist() == []
+        flags[0, 4] = flags[-1, 0] = flags[-1, -1] = True
+        assert blocks.true_places(flags).tolist() == np.flatnonzero(flags).tolist()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,3 +31,12 @@ def meet_in_blocks(questions: DataFrame, passages: DataFrame, questions_per_bloc
     right = passages.select("*", deal(passage_key, down).alias("j"), every(across).alias("i"))
     cells = [frame.repartition(across * down, "i", "j").groupBy("i", "j") for frame in (left, right)]
     return cells[0].cogroup(cells[1]).applyInArrow(search, schema)
+
+
+def true_places(flags: np.ndarray) -> np.ndarray:
+    """``np.flatnonzero`` for a large array in which few flags are set: looks at eight of them at a time."""
+    flat = flags.reshape(-1)
+    whole = len(flat) // 8 * 8
+    eights = np.flatnonzero(flat[:whole].view(np.uint64) != 0)
+    near = np.concatenate([(eights[:, None] * 8 + np.arange(8)).reshape(-1), np.arange(whole, len(flat))])
+    return near[flat[near]]

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .blocks import meet_in_blocks
+from .blocks import meet_in_blocks, true_places
 from .ranking import corpus_order, rank_within
 
 QUESTIONS_PER_BLOCK = 65_536
@@ -86,7 +86,7 @@ def _search_vectors(questions: np.ndarray, passages: np.ndarray, near_p: np.ndar
                 tops = scores[:, :width // _GROUPS * _GROUPS].reshape(len(questions), _GROUPS, -1).max(1)
                 tops[~np.isfinite(tops)] = -np.inf
                 least = np.partition(tops, -k, axis=1)[:, -k] - slack
-            asked, place = np.divmod(np.flatnonzero(~(scores < least.astype(np.float32)[:, None])), width)
+            asked, place = np.divmod(true_places(~(scores < least.astype(np.float32)[:, None])), width)
             if len(asked) * 8 > scores.size:
                 exact = (questions @ passages[lo:lo + width].T)[asked, place]
             else:
