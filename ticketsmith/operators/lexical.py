@@ -221,15 +221,18 @@ class _TermWeights:
         for term, times in asked:
             self._add(term, times)
         self.scores[self.n:] = -np.inf
-        # The k-th best of the groups' best scores is no higher than the k-th best score.
-        tops = self.scores.reshape(_GROUPS, -1).max(0)
+        # The k-th best of the groups' best scores is no higher than the k-th best score; only groups that reach it are read.
+        groups = self.scores.reshape(_GROUPS, -1)
+        tops = groups.max(0)
         least = np.partition(tops, len(tops) - k)[len(tops) - k] if len(tops) >= k else -np.inf
         size = sum(times * self.peaks[term] for term, times in asked)
         least -= 2e-6 + 2e-7 * (len(asked) + 2) * size
-        scores = self.scores[:self.n]
         if least > 0:
-            places = np.flatnonzero(scores >= least)
+            high = np.flatnonzero(tops >= least)
+            row, at = np.nonzero(groups[:, high] >= least)
+            places = np.sort(row * len(tops) + high[at])
         else:
+            scores = self.scores[:self.n]
             places = np.union1d(np.flatnonzero(scores), np.flatnonzero(scores == 0)[:k])
         exact = self.exact(asked, places)
         order = np.lexsort((places, -exact))[:k]
